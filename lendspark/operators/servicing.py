@@ -57,23 +57,14 @@ def serviceable_book(loans: DataFrame, cols: list[str]) -> DataFrame:
     )
 
 
-def installment_schedule(
-    loans: DataFrame, as_of: dt.date = AS_OF, rules: ServicingRules = SERVICING_RULES
+def schedule_from_terms(
+    loans: DataFrame, term: Column, as_of: dt.date = AS_OF, rules: ServicingRules = SERVICING_RULES
 ) -> DataFrame:
-    """Instalments due up to ``as_of``: k = 1..min(days since disbursement div 30, term), every 30 days (R1).
-
-    Loans with fewer than one instalment due, or without a course length,
-    produce no rows; the filter runs before ``sequence`` so no empty range is
-    ever generated.
-    """
-    book = serviceable_book(loans, ["course_duration_months"])
+    """Instalments due by ``as_of`` for loans with ``loan_id`` and ``disbursement_date`` and a ``term`` in months."""
     step = rules.days_per_instalment
-    due = F.least(
-        F.floor(F.datediff(F.lit(as_of), F.col("disbursement_date")) / F.lit(step)),
-        loan_term(F.col("course_duration_months")),
-    ).cast("int")
+    due = F.least(F.floor(F.datediff(F.lit(as_of), F.col("disbursement_date")) / F.lit(step)), term).cast("int")
     return (
-        book.withColumn("_due", due)
+        loans.withColumn("_due", due)
         .where(F.col("_due") >= 1)
         .select("loan_id", "disbursement_date", F.explode(F.sequence(F.lit(1), F.col("_due"))).alias("payment_sequence_number"))
         .select(
@@ -84,6 +75,19 @@ def installment_schedule(
     )
 
 
+def installment_schedule(
+    loans: DataFrame, as_of: dt.date = AS_OF, rules: ServicingRules = SERVICING_RULES
+) -> DataFrame:
+    """Instalments due up to ``as_of``: k = 1..min(days since disbursement div 30, term), every 30 days (R1).
+
+    Loans with fewer than one instalment due, or without a course length,
+    produce no rows; the filter runs before ``sequence`` so no empty range is
+    ever generated.
+    """
+    book = serviceable_book(loans, ["course_duration_months"])
+    return schedule_from_terms(book, loan_term(F.col("course_duration_months")), as_of, rules)
+
+
 # ---------------------------------------------------------------- ledger (R2)
 
 _LEDGER_ROW = (

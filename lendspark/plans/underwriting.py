@@ -44,3 +44,11 @@ def loan_lifecycle(spark: SparkSession, root: str) -> DataFrame:
 def risk_category_performance(spark: SparkSession, root: str) -> DataFrame:
     """Observed against assumed default rate per risk category."""
     return ops.risk_category_performance(*read_tables(spark, root, "loans", "customers"))
+
+
+def default_risk_model(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Held-out default probabilities from a model trained on finished loans; the model is saved."""
+    from lendspark.operators.risk_model import default_risk_model as fit_and_score
+
+    loans, customers = read_tables(spark, root, "loans", "customers")
+    return fit_and_score(loans, customers, model_path or f"{checkpoint_root(spark)}/models/default_risk")

@@ -36,6 +36,8 @@ def csv_ingest(
     raw = (
         spark.read.schema(as_text)
         .option("header", True)
+        .option("quote", "\"")
+        .option("escape", "\"")
         .option("mode", "FAILFAST")
         .option("multiLine", False)
         .csv(path)

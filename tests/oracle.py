@@ -47,7 +47,7 @@ def _sort_key(row):
     return tuple((v is None, "" if v is None else (str(type(v)), v if not isinstance(v, float) else round(v, 4))) for v in row)
 
 
-def _close(a, b, rel: float) -> bool:
+def _close(a, b, rel: float, abs_tol: float) -> bool:
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, float) or isinstance(b, float):
@@ -55,7 +55,7 @@ def _close(a, b, rel: float) -> bool:
             a, b = float(a), float(b)
         except (TypeError, ValueError):
             return False
-        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-6)
+        return math.isclose(a, b, rel_tol=rel, abs_tol=abs_tol)
     return a == b
 
 
@@ -72,7 +72,7 @@ def duck_rows(con, sql, columns):
     return [tuple(_norm(r[i]) for i in index) for r in rows]
 
 
-def assert_same_rows(spark_df, con, sql, columns=None, rel=1e-9, ordered=False):
+def assert_same_rows(spark_df, con, sql, columns=None, rel=1e-9, ordered=False, abs_tol=1e-6):
     """Assert the Spark frame and the SQL return the same multiset of rows (or sequence when ``ordered``)."""
     columns, left = spark_rows(spark_df, columns)
     right = duck_rows(con, sql, columns)
@@ -81,4 +81,4 @@ def assert_same_rows(spark_df, con, sql, columns=None, rel=1e-9, ordered=False):
         left, right = sorted(left, key=_sort_key), sorted(right, key=_sort_key)
     for i, (a, b) in enumerate(zip(left, right)):
         for c, x, y in zip(columns, a, b):
-            assert _close(x, y, rel), f"row {i} column {c}: spark {x!r} vs sql {y!r}\nspark {a}\nsql   {b}"
+            assert _close(x, y, rel, abs_tol), f"row {i} column {c}: spark {x!r} vs sql {y!r}\nspark {a}\nsql   {b}"

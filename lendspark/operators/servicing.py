@@ -90,12 +90,6 @@ def installment_schedule(
 
 # ---------------------------------------------------------------- ledger (R2)
 
-_LEDGER_ROW = (
-    "struct<payment_id:bigint, payment_sequence_number:int, payment_date:date, payment_amount:decimal(15,2), "
-    "payment_status:string, interest:double, principal:double, balance:double>"
-)
-
-
 def _ledger_fold(loans: DataFrame, payments: DataFrame, paid_off: float) -> DataFrame:
     """One row per loan with ``loan_amount > 0``: its ledger rows in order and the running totals.
 
@@ -131,7 +125,8 @@ def _ledger_fold(loans: DataFrame, payments: DataFrame, paid_off: float) -> Data
         F.lit(False).alias("done"),
         F.lit(0).cast("bigint").alias("applied"),
         F.lit(0.0).alias("interest_paid"),
-        F.array().cast(f"array<{_LEDGER_ROW}>").alias("rows"),
+        F.array().cast("array<double>").alias("principals"),
+        F.array().cast("array<double>").alias("balances"),
     )
 
     def step(acc: Column, p: Column) -> Column:
@@ -139,27 +134,44 @@ def _ledger_fold(loans: DataFrame, payments: DataFrame, paid_off: float) -> Data
         interest = F.when(ok, acc["balance"] * r).otherwise(F.lit(0.0))
         principal = F.when(ok, F.least(p["amount"].cast("double") - interest, acc["balance"])).otherwise(F.lit(0.0))
         balance = acc["balance"] - principal
-        row = F.struct(
-            p["id"].alias("payment_id"),
-            p["seq"].alias("payment_sequence_number"),
-            p["date"].alias("payment_date"),
-            p["amount"].alias("payment_amount"),
-            p["status"].alias("payment_status"),
-            interest.alias("interest"),
-            principal.alias("principal"),
-            balance.alias("balance"),
-        )
         advanced = F.struct(
             balance.alias("balance"),
             (balance <= F.lit(paid_off)).alias("done"),
             (acc["applied"] + F.when(ok, F.lit(1)).otherwise(F.lit(0))).cast("bigint").alias("applied"),
             (acc["interest_paid"] + F.round(interest, 2)).alias("interest_paid"),
-            F.array_append(acc["rows"], row).alias("rows"),
+            F.array_append(acc["principals"], principal).alias("principals"),
+            F.array_append(acc["balances"], balance).alias("balances"),
         )
         return F.when(acc["done"], acc).otherwise(advanced)
 
-    folded = F.aggregate(F.coalesce(F.col("_payments"), F.array().cast(per_loan.schema["_payments"].dataType)), start, step)
-    return joined.select("loan_id", "loan_amount", "current_loan_status", folded.alias("_ledger"))
+    payments_in_order = F.coalesce(F.col("_payments"), F.array().cast(per_loan.schema["_payments"].dataType))
+
+    def finish(acc: Column) -> Column:
+        """Ledger rows from the final state: the kept payments zipped with their principals and balances."""
+
+        def ledger_row(p: Column, i: Column) -> Column:
+            before = F.when(i == 0, F.col("loan_amount").cast("double")).otherwise(F.get(acc["balances"], i - 1))
+            ok = p["status"] == F.lit("Successful")
+            return F.struct(
+                p["id"].alias("payment_id"),
+                p["seq"].alias("payment_sequence_number"),
+                p["date"].alias("payment_date"),
+                p["amount"].alias("payment_amount"),
+                p["status"].alias("payment_status"),
+                F.when(ok, before * r).otherwise(F.lit(0.0)).alias("interest"),
+                F.get(acc["principals"], i).alias("principal"),
+                F.get(acc["balances"], i).alias("balance"),
+            )
+
+        kept = F.slice(payments_in_order, 1, F.size(acc["balances"]))
+        return F.struct(
+            acc["applied"].alias("applied"),
+            acc["interest_paid"].alias("interest_paid"),
+            F.transform(kept, ledger_row).alias("rows"),
+        )
+
+    ledger = F.aggregate(payments_in_order, start, step, finish)
+    return joined.select("loan_id", "loan_amount", "current_loan_status", ledger.alias("_ledger"))
 
 
 def amortization_ledger(

@@ -48,20 +48,20 @@ PRESENCE_COLUMNS = [
 SIZING_COLUMNS = ["addressable_market_size", "estimated_avg_loan_demand", "estimated_market_penetration"]
 
 
-# ---------------------------------------------------------------- filters (F1, F2)
+# ---------------------------------------------------------------- filters
 
 
 def eligible_markets(markets: DataFrame, rules: MarketRules = MARKET_RULES) -> DataFrame:
-    """Markets with enough higher-education enrollment to consider (F1)."""
+    """Markets with enough higher-education enrollment to consider."""
     return markets.where(F.col("higher_education_enrollment") >= rules.min_enrollment)
 
 
 def viable_markets(scored: DataFrame, rules: MarketRules = MARKET_RULES) -> DataFrame:
-    """Scored market rows at or above the minimum attractiveness score (F2)."""
+    """Scored market rows at or above the minimum attractiveness score."""
     return scored.where(F.col("market_attractiveness_score") >= rules.min_viable_score)
 
 
-# ---------------------------------------------------------------- sizing (M1, M2)
+# ---------------------------------------------------------------- sizing
 
 
 def _enrollment_share(share: Decimal) -> Column:
@@ -86,7 +86,7 @@ def _penetration_column(rules: MarketRules) -> Column:
 
 
 def market_sizing(markets: DataFrame, rules: MarketRules = MARKET_RULES) -> DataFrame:
-    """Addressable students (enrollment × 0.35) and average loan demand (income × 0.6), whole numbers (M1).
+    """Addressable students (enrollment × 0.35) and average loan demand (income × 0.6), whole numbers.
 
     Exact decimal products, rounded half away from zero.
     """
@@ -94,16 +94,16 @@ def market_sizing(markets: DataFrame, rules: MarketRules = MARKET_RULES) -> Data
 
 
 def competitor_penetration(markets: DataFrame, rules: MarketRules = MARKET_RULES) -> DataFrame:
-    """Students already served by competitors: addressable × a tier share, rounded once (M2)."""
+    """Students already served by competitors: addressable × a tier share, rounded once."""
     return markets.withColumn("estimated_market_penetration", _penetration_column(rules))
 
 
 def size_markets(markets: DataFrame, rules: MarketRules = MARKET_RULES) -> DataFrame:
-    """M1 and M2 in one projection."""
+    """Addressable size, loan demand and competitor penetration in one projection."""
     return markets.withColumns({**_sizing_columns(rules), "estimated_market_penetration": _penetration_column(rules)})
 
 
-# ---------------------------------------------------------------- presence (J1-J3, A1-A3, M3)
+# ---------------------------------------------------------------- presence
 
 
 def _customer_cities(customers: DataFrame) -> DataFrame:
@@ -116,7 +116,7 @@ def _loan_facts(loans: DataFrame) -> DataFrame:
 
 
 def market_customers(markets: DataFrame, customers: DataFrame) -> DataFrame:
-    """Customers of each market, matched on ``city = current_city`` exactly, state ignored (J1).
+    """Customers of each market, matched on ``city = current_city`` exactly, state ignored.
 
     Inner join with the lookup broadcast; markets without customers are added
     back by the aggregation, so no market row is lost.
@@ -127,12 +127,12 @@ def market_customers(markets: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def customer_loans(market_customers_df: DataFrame, loans: DataFrame) -> DataFrame:
-    """Each customer's loans; customers without loans keep one row of NULL loan columns (J2)."""
+    """Each customer's loans; customers without loans keep one row of NULL loan columns."""
     return market_customers_df.join(_loan_facts(loans), "customer_id", "left")
 
 
 def loan_year_indicators(df: DataFrame, indicators: DataFrame) -> DataFrame:
-    """Economic indicators of the market state in the loan's disbursement year (J3).
+    """Economic indicators of the market state in the loan's disbursement year.
 
     No loan or no date gives NULL indicators, so a city splits into one group
     per distinct indicator tuple its loans meet.
@@ -145,7 +145,7 @@ def loan_year_indicators(df: DataFrame, indicators: DataFrame) -> DataFrame:
 
 
 def _presence_aggregate(joined: DataFrame, grain: list[str], status_col: str) -> DataFrame:
-    """A1-A3 over joined rows, in three steps that keep the ``customer_id`` partitioning of the join.
+    """Presence figures over joined rows, in three steps that keep the ``customer_id`` partitioning of the join.
 
     ``_real`` is 0 on the one sentinel row each market contributes, so the
     sentinel is never counted; it only guarantees that a market without
@@ -207,7 +207,7 @@ def market_presence(
     indicators: DataFrame | None = None,
     status_col: str = "current_loan_status",
 ) -> DataFrame:
-    """Distinct customers and loans, portfolio value, mean loan, default rate and processing days (A1-A3).
+    """Distinct customers and loans, portfolio value, mean loan, default rate and processing days.
 
     With ``indicators`` the grain is the market row plus the indicator tuple of
     each loan's disbursement year; without, one row per market row. The default
@@ -235,23 +235,23 @@ def market_penetration(
     rules: MarketRules = MARKET_RULES,
     status_col: str = "current_loan_status",
 ) -> DataFrame:
-    """Presence, performance and opportunity per eligible market and indicator tuple (M3)."""
+    """Presence, performance and opportunity per eligible market and indicator tuple."""
     eligible = eligible_markets(markets, rules)
     present = market_presence(eligible, customers, loans, indicators, status_col)
     return size_markets(present, rules).select(*MARKET_GRAIN, *PRESENCE_COLUMNS, *SIZING_COLUMNS)
 
 
-# ---------------------------------------------------------------- scoring (M4-M15)
+# ---------------------------------------------------------------- scoring
 
 
 def size_score(rules: MarketRules = MARKET_RULES) -> Column:
-    """Points for addressable size (M4)."""
+    """Points for addressable size."""
     size = F.col("addressable_market_size")
     return first_match(((size >= low, pts) for low, pts in rules.size_bands), rules.size_other)
 
 
 def economy_score(rules: MarketRules = MARKET_RULES) -> Column:
-    """Points for GDP growth with the market's unemployment; NULL growth or unemployment fails (M5)."""
+    """Points for GDP growth with the market's unemployment; NULL growth or unemployment fails."""
     growth, unemployment = F.col("gdp_growth_rate"), F.col("unemployment_rate")
     return first_match(
         (((growth >= g) & (unemployment <= u), pts) for g, u, pts in rules.economy_bands), rules.economy_other
@@ -259,7 +259,7 @@ def economy_score(rules: MarketRules = MARKET_RULES) -> Column:
 
 
 def competition_score(rules: MarketRules = MARKET_RULES) -> Column:
-    """Points for headroom against competitors: more for fewer of our customers (M6)."""
+    """Points for headroom against competitors: more for fewer of our customers."""
     customers = F.coalesce(F.col("our_customers"), F.lit(0))
     penetration = F.col("estimated_market_penetration").cast("decimal(20,0)")
     cases = [(customers == 0, rules.competition_empty)]
@@ -268,7 +268,7 @@ def competition_score(rules: MarketRules = MARKET_RULES) -> Column:
 
 
 def risk_score(rules: MarketRules = MARKET_RULES) -> Column:
-    """Points for a low default rate; a NULL rate reads as 8 (M7)."""
+    """Points for a low default rate; a NULL rate reads as 8."""
     rate = F.coalesce(F.col("our_default_rate"), F.lit(rules.risk_null_rate))
     return first_match(((rate <= high, pts) for high, pts in rules.risk_bands), rules.risk_other)
 
@@ -321,17 +321,17 @@ def _priority_column(rules: MarketRules) -> Column:
 
 
 def market_attractiveness(df: DataFrame, rules: MarketRules = MARKET_RULES) -> DataFrame:
-    """Sum of the size, economy, competition and risk points, 32 to 100 (M8)."""
+    """Sum of the size, economy, competition and risk points, 32 to 100."""
     return df.withColumn("market_attractiveness_score", _attractiveness_column(rules))
 
 
 def investment_required(df: DataFrame, rules: MarketRules = MARKET_RULES) -> DataFrame:
-    """Entry investment by tier, lower where we already have customers (M9)."""
+    """Entry investment by tier, lower where we already have customers."""
     return df.withColumn("estimated_investment_required", _investment_column(rules))
 
 
 def five_year_npv(df: DataFrame, rules: MarketRules = MARKET_RULES) -> DataFrame:
-    """Size × demand × margin × (1 + g/100)^5 ÷ 1.61, to a whole number; NULL growth reads as 6 (M10).
+    """Size × demand × margin × (1 + g/100)^5 ÷ 1.61, to a whole number; NULL growth reads as 6.
 
     One discounted amount, not a sum of yearly flows.
     """
@@ -339,17 +339,17 @@ def five_year_npv(df: DataFrame, rules: MarketRules = MARKET_RULES) -> DataFrame
 
 
 def market_share(df: DataFrame) -> DataFrame:
-    """Our customers as a percentage of competitor penetration, 2 places; 0 without both (M11)."""
+    """Our customers as a percentage of competitor penetration, 2 places; 0 without both."""
     return df.withColumn("current_market_share_percent", _share_column())
 
 
 def roi_multiple(df: DataFrame) -> DataFrame:
-    """NPV ÷ investment to 2 places, 0 without investment (M12)."""
+    """NPV ÷ investment to 2 places, 0 without investment."""
     return df.withColumn("roi_multiple", _roi_column())
 
 
 def expansion_priority(df: DataFrame, rules: MarketRules = MARKET_RULES) -> DataFrame:
-    """Tier label from the score and the unrounded NPV ÷ investment ratio (M13)."""
+    """Tier label from the score and the unrounded NPV ÷ investment ratio."""
     return df.withColumn("expansion_priority", _priority_column(rules))
 
 
@@ -362,12 +362,12 @@ def _presence_label(labels: tuple[str, str, str, str]) -> Column:
 
 
 def implementation_complexity(df: DataFrame) -> DataFrame:
-    """Set-up effort: low where we are present, else by city tier (M14)."""
+    """Set-up effort: low where we are present, else by city tier."""
     return df.withColumn("implementation_complexity", _presence_label(COMPLEXITY))
 
 
 def implementation_timeline(df: DataFrame) -> DataFrame:
-    """Launch quarter: immediate where we are present, else by city tier (M15)."""
+    """Launch quarter: immediate where we are present, else by city tier."""
     return df.withColumn("implementation_timeline", _presence_label(TIMELINE))
 
 
@@ -383,7 +383,7 @@ PRIORITIZED_COLUMNS = MARKET_GRAIN + [
 
 
 def score_markets(penetration: DataFrame, rules: MarketRules = MARKET_RULES) -> DataFrame:
-    """All scoring and valuation columns over market rows (M4-M13), keeping every input column."""
+    """All scoring and valuation columns over market rows, keeping every input column."""
     scored = penetration.withColumns(
         {
             "market_attractiveness_score": _attractiveness_column(rules),
@@ -400,18 +400,18 @@ def prioritize_markets(penetration: DataFrame, rules: MarketRules = MARKET_RULES
     return score_markets(penetration, rules).select(*PRIORITIZED_COLUMNS)
 
 
-# ---------------------------------------------------------------- board roll-up (A4, A5, M16, O1, M17)
+# ---------------------------------------------------------------- board roll-up
 
 
 def funding_recommendation(rollup: DataFrame) -> DataFrame:
-    """Share of the funding round per tier label prefix; tier 4 gets none (M16)."""
+    """Share of the funding round per tier label prefix; tier 4 gets none."""
     label = F.col("expansion_priority")
     advice = first_match(((label.startswith(prefix), text) for prefix, text in FUNDING), NO_FUNDING)
     return rollup.withColumn("funding_recommendation", advice)
 
 
 def tier_rollup(prioritized: DataFrame) -> DataFrame:
-    """Per tier: market rows, investment, revenue potential, mean ROI, truncated mean score and entry order (A4, A5).
+    """Per tier: market rows, investment, revenue potential, mean ROI, truncated mean score and entry order.
 
     The entry order lists ``City (State)`` by descending score, ties by city
     then state; a city on several rows appears several times.
@@ -436,7 +436,7 @@ def tier_rollup(prioritized: DataFrame) -> DataFrame:
 
 
 def tiers_by_roi(rollup: DataFrame) -> DataFrame:
-    """Tiers by mean ROI, highest first, ties by tier label (O1)."""
+    """Tiers by mean ROI, highest first, ties by tier label."""
     return rollup.orderBy(F.desc("avg_roi_multiple"), F.asc("expansion_priority"))
 
 
@@ -459,13 +459,13 @@ def board_report(
     indicators: DataFrame,
     rules: MarketRules = MARKET_RULES,
 ) -> DataFrame:
-    """The board's expansion plan: at most four tier rows, best mean ROI first (M17)."""
+    """The board's expansion plan: at most four tier rows, best mean ROI first."""
     prioritized = prioritize_markets(market_penetration(markets, customers, loans, indicators, rules), rules)
     rollup = tier_rollup(viable_markets(prioritized, rules)).transform(funding_recommendation)
     return tiers_by_roi(rollup.select(*BOARD_COLUMNS))
 
 
-# ---------------------------------------------------------------- briefs and single-year scores (M18)
+# ---------------------------------------------------------------- briefs and single-year scores
 
 
 BRIEF_COLUMNS = MARKET_GRAIN + [
@@ -480,7 +480,7 @@ CRORE = 10_000_000.0
 
 
 def market_briefs(prioritized: DataFrame) -> DataFrame:
-    """One line of text per scored market for the investment memo (M18)."""
+    """One line of text per scored market for the investment memo."""
     df = (
         prioritized.transform(implementation_complexity)
         .transform(implementation_timeline)

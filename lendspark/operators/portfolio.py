@@ -36,7 +36,7 @@ def _money_sum(col: Column | str) -> Column:
 
 
 def portfolio_default_rate(loans: DataFrame) -> DataFrame:
-    """Headline default rate of the approved book: loans, defaulted, and the percentage (A8)."""
+    """Headline default rate of the approved book: loans, defaulted, and the percentage."""
     book = _rows(loans, "loan_id", "loan_status", "current_loan_status").where(_is("loan_status", "Approved"))
     return book.agg(
         F.count(F.lit(1)).alias("loans"),
@@ -118,7 +118,7 @@ def vintage_default_rates(loans: DataFrame) -> DataFrame:
 
 
 def top_cities(customers: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` cities with the most customers, ties by city with NULL last; ``rank`` 1..k (O2)."""
+    """The ``k`` cities with the most customers, ties by city with NULL last; ``rank`` 1..k."""
     per_city = (
         _rows(customers, "customer_id", "current_city")
         .groupBy("current_city")
@@ -278,7 +278,7 @@ def monthly_collections(payments: DataFrame) -> DataFrame:
 
 
 def payment_status_counts(payments: DataFrame, by: str = "payment_status") -> DataFrame:
-    """Payments per status, largest first, ties by status with NULL last (A7)."""
+    """Payments per status, largest first, ties by status with NULL last."""
     return (
         _rows(payments, "payment_id", by)
         .groupBy(by)
@@ -290,7 +290,7 @@ def payment_status_counts(payments: DataFrame, by: str = "payment_status") -> Da
 def payment_method_distribution(
     payments: DataFrame, rules: ServicingRules = SERVICING_RULES
 ) -> DataFrame:
-    """Observed payment-method shares beside the expected mix (V4).
+    """Observed payment-method shares beside the expected mix.
 
     The observed counts are one row per method; the expected weights are a
     five-row rule table, so both sides of the full outer join are tiny.

@@ -1,4 +1,4 @@
-"""Data-quality checks, load checks and previews of the lending tables (V1-V5, A9, O3)."""
+"""Data-quality checks, load checks and previews of the lending tables."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from lendspark.schemas import KEYS
 
 
 def loan_quality_profile(loans: DataFrame) -> DataFrame:
-    """One row profiling the loan table as delivered: rows, NULL amounts and keys, customers, date range (V1)."""
+    """One row profiling the loan table as delivered: rows, NULL amounts and keys, customers, date range."""
     return loans.agg(
         F.lit("Data Quality Check").alias("validation_type"),
         F.count(F.lit(1)).alias("total_records"),
@@ -26,14 +26,14 @@ def loan_quality_profile(loans: DataFrame) -> DataFrame:
 
 
 def loans_with_borrowers(loans: DataFrame, customers: DataFrame, loan_cols: list[str], customer_cols: list[str]) -> DataFrame:
-    """Loans (once per id) inner-joined to their borrower (once per id); orphan loans drop (J4)."""
+    """Loans (once per id) inner-joined to their borrower (once per id); orphan loans drop."""
     book = once_per_key(loans.select("loan_id", "customer_id", *loan_cols), "loan_id")
     people = once_per_key(customers.select("customer_id", *customer_cols), "customer_id")
     return book.join(people, "customer_id", "inner")
 
 
 def business_rule_audit(loans: DataFrame, customers: DataFrame, status_col: str = "current_loan_status") -> DataFrame:
-    """One row: loans above three incomes, the default rate, and instalments above the loan (V2).
+    """One row: loans above three incomes, the default rate, and instalments above the loan.
 
     With no joined loans the first two are NULL and the third is 0.
     """
@@ -80,7 +80,7 @@ def orphan_references(
 def referential_integrity(
     customers: DataFrame, loans: DataFrame, payments: DataFrame, institutions: DataFrame, markets: DataFrame
 ) -> DataFrame:
-    """Orphan counts for every relationship between the lending tables (V3)."""
+    """Orphan counts for every relationship between the lending tables."""
     checks = [
         orphan_references(loans, "loan_id", "customer_id", customers, "customer_id",
                           "loans.customer_id -> customers.customer_id"),
@@ -110,7 +110,7 @@ def _row_profile(df: DataFrame, key: str) -> DataFrame:
 
 
 def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows as delivered, distinct whole rows and distinct keys (first column) of each table (A9)."""
+    """Rows as delivered, distinct whole rows and distinct keys (first column) of each table."""
     parts = [
         _row_profile(df, df.columns[0]).select(
             F.lit(name).alias("table_name"), "row_count", "distinct_rows", "distinct_keys"
@@ -193,20 +193,20 @@ def customer_quality_profile(customers: DataFrame) -> DataFrame:
 
 
 def table_preview(df: DataFrame, key: str, n: int = 5) -> DataFrame:
-    """The ``n`` smallest distinct rows by ``key`` then the other columns (O3); a top-k, not a scan."""
+    """The ``n`` smallest distinct rows by ``key`` then the other columns; a top-k, not a scan."""
     others = [c for c in df.columns if c != key]
     return df.distinct().orderBy(F.asc(key), *(F.asc(c) for c in others)).limit(n)
 
 
 def loans_by_status(loans: DataFrame, column: str = "current_loan_status", value: str = "Defaulted") -> DataFrame:
-    """One book of loans: rows whose ``column`` equals ``value`` exactly, once per loan (F3)."""
+    """One book of loans: rows whose ``column`` equals ``value`` exactly, once per loan."""
     if column not in ("loan_status", "current_loan_status"):
         raise ValueError("column must be loan_status or current_loan_status")
     return loans.where(F.col(column) == F.lit(value)).distinct()
 
 
 def serviceable_loans(loans: DataFrame) -> DataFrame:
-    """Disbursed loans that should be receiving instalments: Active, Closed or Defaulted (F4)."""
+    """Disbursed loans that should be receiving instalments: Active, Closed or Defaulted."""
     return loans.where(
         F.col("current_loan_status").isin("Active", "Closed", "Defaulted") & F.col("disbursement_date").isNotNull()
     ).distinct()
@@ -233,7 +233,7 @@ def disbursement_lag_exceptions(loans: DataFrame, min_days: int = 15, max_days:
 
 
 def query_metrics(spark: SparkSession, job: Callable[[], DataFrame], name: str = "Portfolio Dashboard") -> DataFrame:
-    """Run a job once and return its run log: name, finish time, rows returned and duration in ms (V5).
+    """Run a job once and return its run log: name, finish time, rows returned and duration in ms.
 
     The clock starts before the job's plan is built and stops after every row
     of its result has been produced, so the whole job is timed. The rows are

@@ -45,11 +45,11 @@ def _days_late() -> Column:
     return F.datediff("payment_date", "due_date")
 
 
-# ---------------------------------------------------------------- schedule (R1)
+# ---------------------------------------------------------------- schedule
 
 
 def serviceable_book(loans: DataFrame, cols: list[str]) -> DataFrame:
-    """Loans once per id that are disbursed and Active, Closed or Defaulted (F4), projected to ``cols``."""
+    """Loans once per id that are disbursed and Active, Closed or Defaulted, projected to ``cols``."""
     keep = ["loan_id", "current_loan_status", "disbursement_date", *[c for c in cols if c not in ("loan_id",)]]
     keep = list(dict.fromkeys(keep))
     return once_per_key(loans.select(*keep), "loan_id").where(
@@ -78,7 +78,7 @@ def schedule_from_terms(
 def installment_schedule(
     loans: DataFrame, as_of: dt.date = AS_OF, rules: ServicingRules = SERVICING_RULES
 ) -> DataFrame:
-    """Instalments due up to ``as_of``: k = 1..min(days since disbursement div 30, term), every 30 days (R1).
+    """Instalments due up to ``as_of``: k = 1..min(days since disbursement div 30, term), every 30 days.
 
     Loans with fewer than one instalment due, or without a course length,
     produce no rows; the filter runs before ``sequence`` so no empty range is
@@ -88,7 +88,7 @@ def installment_schedule(
     return schedule_from_terms(book, loan_term(F.col("course_duration_months")), as_of, rules)
 
 
-# ---------------------------------------------------------------- ledger (R2)
+# ---------------------------------------------------------------- ledger
 
 def _ledger_fold(loans: DataFrame, payments: DataFrame, paid_off: float) -> DataFrame:
     """One row per loan with ``loan_amount > 0``: its ledger rows in order and the running totals.
@@ -177,7 +177,7 @@ def _ledger_fold(loans: DataFrame, payments: DataFrame, paid_off: float) -> Data
 def amortization_ledger(
     loans: DataFrame, payments: DataFrame, rules: ServicingRules = SERVICING_RULES
 ) -> DataFrame:
-    """Interest and principal of every applied payment on a declining balance, with the balance after it (R2).
+    """Interest and principal of every applied payment on a declining balance, with the balance after it.
 
     Amounts are rounded to 2 places on output; the carried balance is not.
     """
@@ -216,11 +216,11 @@ def loan_balances(loans: DataFrame, payments: DataFrame, rules: ServicingRules =
     ).withColumn("paid_off", F.col("outstanding_principal") <= F.lit(rules.paid_off_balance))
 
 
-# ---------------------------------------------------------------- payment facts (R3-R7)
+# ---------------------------------------------------------------- payment facts
 
 
 def late_penalty(payments: DataFrame, rules: ServicingRules = SERVICING_RULES) -> DataFrame:
-    """Days early (negative) or late, and a penalty of 100 per late day, for every payment with a due date (R3)."""
+    """Days early (negative) or late, and a penalty of 100 per late day, for every payment with a due date."""
     feed = distinct_payments(payments, ["payment_id", "loan_id", "payment_date", "due_date"]).where(
         F.col("due_date").isNotNull()
     )
@@ -236,7 +236,7 @@ def late_penalty(payments: DataFrame, rules: ServicingRules = SERVICING_RULES) -
 
 
 def payment_outcomes(payments: DataFrame, loans: DataFrame) -> DataFrame:
-    """Label each payment of a known loan: failed, pending, partial, late or on time (R4)."""
+    """Label each payment of a known loan: failed, pending, partial, late or on time."""
     feed = distinct_payments(payments, ["payment_id", "loan_id", "payment_date", "due_date", "payment_amount", "payment_status"])
     emi = once_per_key(loans.select("loan_id", "emi_amount"), "loan_id")
     status = F.col("payment_status")
@@ -254,7 +254,7 @@ def payment_outcomes(payments: DataFrame, loans: DataFrame) -> DataFrame:
 def payment_behavior(
     payments: DataFrame, loans: DataFrame, customers: DataFrame, rules: ServicingRules = SERVICING_RULES
 ) -> DataFrame:
-    """Observed on-time share and longest delay per credit profile beside the expected behaviour (R5).
+    """Observed on-time share and longest delay per credit profile beside the expected behaviour.
 
     Payments are reduced to one row per loan before meeting the loan book,
     and loans to one row per customer before meeting the customer master.
@@ -295,7 +295,7 @@ def payment_behavior(
 
 
 def seasonal_lateness(payments: DataFrame, rules: ServicingRules = SERVICING_RULES) -> DataFrame:
-    """Late share and mean delay of instalments due in exam season against the rest of the year (R6)."""
+    """Late share and mean delay of instalments due in exam season against the rest of the year."""
     feed = distinct_payments(payments, ["payment_id", "payment_date", "due_date"]).where(F.col("due_date").isNotNull())
     season = F.when(F.month("due_date").isin(*rules.exam_months), "exam").otherwise("other")
     return (
@@ -310,7 +310,7 @@ def seasonal_lateness(payments: DataFrame, rules: ServicingRules = SERVICING_RUL
 
 
 def payment_references(payments: DataFrame) -> DataFrame:
-    """A numeric key ``loan_id × 1000 + sequence`` and ``TXN`` + the key padded to 10 digits per instalment (R7)."""
+    """A numeric key ``loan_id × 1000 + sequence`` and ``TXN`` + the key padded to 10 digits per instalment."""
     pairs = (
         payments.select("loan_id", "payment_sequence_number")
         .where(F.col("payment_sequence_number").between(1, 999))
@@ -328,7 +328,7 @@ def payment_references(payments: DataFrame) -> DataFrame:
 
 
 def payment_summary(payments: DataFrame) -> DataFrame:
-    """Per loan in the feed: latest payment date, largest sequence, total paid and payment count (A6)."""
+    """Per loan in the feed: latest payment date, largest sequence, total paid and payment count."""
     feed = distinct_payments(payments, ["payment_id", "loan_id", "payment_date", "payment_sequence_number", "payment_amount"])
     return feed.groupBy("loan_id").agg(
         F.max("payment_date").alias("last_payment_date"),

@@ -1,4 +1,4 @@
-"""Repeatable synthetic lending tables at any scale (G1-G11).
+"""Repeatable synthetic lending tables at any scale.
 
 Rows come from ``spark.range`` and column expressions only: every value is a
 keyed draw on the row's own id (``lendspark.functions.draws``), so a table is
@@ -51,11 +51,11 @@ NULL_MOBILE_SHARE = 0.05
 INVALID_EMAIL_SHARE = 0.03
 
 
-# ---------------------------------------------------------------- column generators (G1-G4)
+# ---------------------------------------------------------------- column generators
 
 
 def weighted_category(key: Column, weights, tag: str, seed: int = SEED) -> Column:
-    """A category drawn with relative ``weights`` ((value, weight) pairs) by comparing u to cumulative shares (G1)."""
+    """A category drawn with relative ``weights`` ((value, weight) pairs) by comparing u to cumulative shares."""
     total = float(sum(w for _, w in weights))
     u = keyed_uniform(key, tag, seed)
     expr, cumulative = None, 0.0
@@ -68,18 +68,18 @@ def weighted_category(key: Column, weights, tag: str, seed: int = SEED) -> Colum
 
 
 def uniform_range(key: Column, low: int, high: int, tag: str, seed: int = SEED) -> Column:
-    """A uniform integer in [low, high] (G2)."""
+    """A uniform integer in [low, high]."""
     return (F.lit(low) + F.floor(keyed_uniform(key, tag, seed) * F.lit(high - low + 1))).cast("bigint")
 
 
 def uniform_date(key: Column, start: dt.date, end: dt.date, tag: str, seed: int = SEED) -> Column:
-    """A uniform date in [start, end] (G2)."""
+    """A uniform date in [start, end]."""
     return F.date_add(F.lit(start), uniform_range(key, 0, (end - start).days, tag, seed).cast("int"))
 
 
 def bounded_normal(key: Column, mean: Column | float, sd: Column | float, low: float, high: float, tag: str,
                    seed: int = SEED) -> Column:
-    """A normal draw (Box-Muller on two keyed uniforms) clamped to [low, high] (G3)."""
+    """A normal draw (Box-Muller on two keyed uniforms) clamped to [low, high]."""
     u1 = keyed_uniform(key, f"{tag}:a", seed)
     u2 = keyed_uniform(key, f"{tag}:b", seed)
     z = F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2 * math.pi) * u2)
@@ -89,13 +89,13 @@ def bounded_normal(key: Column, mean: Column | float, sd: Column | float, low: f
 
 
 def digits(key: Column, count: int, tag: str, seed: int = SEED) -> Column:
-    """``count`` keyed decimal digits as text (G4)."""
+    """``count`` keyed decimal digits as text."""
     hashed = F.sha2(F.concat(F.lit(f"{seed}:{tag}:"), key.cast("string")), 256)
     return F.substring(F.conv(F.substring(hashed, 1, 15), 16, 10), 1, count)
 
 
 def pattern_identifiers(key: Column, seed: int = SEED) -> dict[str, Column]:
-    """Application number, phone, email, tax id and national id of fixed shape (G4)."""
+    """Application number, phone, email, tax id and national id of fixed shape."""
     letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
     def letter(tag: str) -> Column:
@@ -112,7 +112,7 @@ def pattern_identifiers(key: Column, seed: int = SEED) -> dict[str, Column]:
     }
 
 
-# ---------------------------------------------------------------- customers (G5-G8)
+# ---------------------------------------------------------------- customers
 
 
 def city_profile(customers: DataFrame) -> DataFrame:
@@ -139,7 +139,7 @@ def _city_slots(profile: DataFrame) -> DataFrame:
 
 
 def synthetic_customers(spark: SparkSession, n: int, cities: DataFrame, seed: int = SEED) -> DataFrame:
-    """``n`` customers with the measured city mix and incomes and the configured profile, score and defect mixes (G8).
+    """``n`` customers with the measured city mix and incomes and the configured profile, score and defect mixes.
 
     The city of a customer is chosen by a bucketed equi-join: the unit
     interval is cut into 1024 buckets, each city covers the buckets its
@@ -193,7 +193,7 @@ def synthetic_customers(spark: SparkSession, n: int, cities: DataFrame, seed: in
     )
 
 
-# ---------------------------------------------------------------- institutions (G10)
+# ---------------------------------------------------------------- institutions
 
 
 def institution_type_profile(institutions: DataFrame) -> DataFrame:
@@ -209,7 +209,7 @@ def institution_type_profile(institutions: DataFrame) -> DataFrame:
 def synthetic_institutions(
     spark: SparkSession, types: DataFrame, cities: DataFrame, scale: float = 1.0, seed: int = SEED
 ) -> DataFrame:
-    """Expand each institution type into ``scale ×`` its count of schools, spread over all executors (G10).
+    """Expand each institution type into ``scale ×`` its count of schools, spread over all executors.
 
     Ids 1..N come from ``spark.range``; a school's type is the type whose
     cumulative id range holds it — a broadcast lookup of one row per type,
@@ -268,7 +268,7 @@ def synthetic_institutions(
     )
 
 
-# ---------------------------------------------------------------- applications (G9)
+# ---------------------------------------------------------------- applications
 
 APPLICATION_COLUMNS = [
     "loan_id",
@@ -305,7 +305,7 @@ def dense_index(df: DataFrame, key: str, name: str = "_index") -> DataFrame:
 
 
 def synthetic_applications(customers: DataFrame, institutions: DataFrame, seed: int = SEED) -> DataFrame:
-    """Loan applications of existing customers at existing institutions (G9).
+    """Loan applications of existing customers at existing institutions.
 
     Each customer applies one to three times (mean 1.4, a repeat-borrower
     tail); the institution is drawn uniformly by joining a keyed index into a

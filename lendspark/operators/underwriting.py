@@ -1,4 +1,4 @@
-"""Underwriting: credit decisions, sizing, pricing, dating and lifecycle of education loans (U1-U11).
+"""Underwriting: credit decisions, sizing, pricing, dating and lifecycle of education loans.
 
 Every random choice is a keyed draw (``lendspark.functions.draws``), so a
 loan's decision depends only on its id, never on partitioning or row order,
@@ -22,23 +22,23 @@ from lendspark.rules import AS_OF, CREDIT_POLICY, SEED, SERVICEABLE_STATUSES, Cr
 
 
 def approval_probability(policy: CreditPolicy = CREDIT_POLICY) -> Column:
-    """Approval probability from ``cibil_score``; lower or NULL scores get the floor (U1)."""
+    """Approval probability from ``cibil_score``; lower or NULL scores get the floor."""
     score = F.col("cibil_score")
     return first_match(((score >= low, p) for low, p in policy.approval_bands), policy.approval_other)
 
 
 def risk_category(policy: CreditPolicy = CREDIT_POLICY) -> Column:
-    """Risk category from ``customer_profile``: excellent Low, good Medium, fair High, else Critical (U4)."""
+    """Risk category from ``customer_profile``: excellent Low, good Medium, fair High, else Critical."""
     return lookup(F.col("customer_profile"), policy.risk_categories, policy.risk_other)
 
 
 def default_probability(policy: CreditPolicy = CREDIT_POLICY) -> Column:
-    """Assumed default probability of ``risk_category`` (U9)."""
+    """Assumed default probability of ``risk_category``."""
     return lookup(F.col("risk_category"), policy.default_probability, policy.default_probability_other)
 
 
 def sanctioned_amount(policy: CreditPolicy = CREDIT_POLICY) -> Column:
-    """The request capped at 2.5 incomes, to 2 places; a NULL income leaves the request uncapped (U3)."""
+    """The request capped at 2.5 incomes, to 2 places; a NULL income leaves the request uncapped."""
     cap = F.col("annual_income") * F.lit(policy.income_multiple)
     return F.round(F.least(F.col("requested_amount"), cap), 2).cast("decimal(15,2)")
 
@@ -49,7 +49,7 @@ def monthly_rate() -> Column:
 
 
 def lifecycle_status(months: Column, term: Column, defaulted: Column) -> Column:
-    """Sanctioned before disbursement; Defaulted when flagged; Closed at full term; else Active (U10)."""
+    """Sanctioned before disbursement; Defaulted when flagged; Closed at full term; else Active."""
     return (
         F.when(months < 0, "Sanctioned")
         .when(defaulted, "Defaulted")
@@ -67,7 +67,7 @@ def _applications_with_scores(loans: DataFrame, customers: DataFrame, customer_c
 def approval_decisions(
     loans: DataFrame, customers: DataFrame, seed: int = SEED, policy: CreditPolicy = CREDIT_POLICY
 ) -> DataFrame:
-    """Approve each application when its keyed draw falls below its approval probability (U1, U2)."""
+    """Approve each application when its keyed draw falls below its approval probability."""
     apps = _applications_with_scores(loans, customers, ["cibil_score"], [])
     return apps.select(
         "loan_id",
@@ -99,7 +99,7 @@ def underwrite(
     policy: CreditPolicy = CREDIT_POLICY,
     defaulted: Column | None = None,
 ) -> DataFrame:
-    """The approved loan book: decide, size, price, date and age every application (U11).
+    """The approved loan book: decide, size, price, date and age every application.
 
     ``defaulted`` may name a boolean column of observed defaults; without one
     a loan defaults when its keyed draw falls below its category's assumed
@@ -195,7 +195,7 @@ def sanctioned_amounts(loans: DataFrame, customers: DataFrame, policy: CreditPol
 
 
 def emi_recalculation(loans: DataFrame, policy: CreditPolicy = CREDIT_POLICY) -> DataFrame:
-    """Rule term, monthly rate and instalment of every funded loan against the recorded instalment (U5, U6)."""
+    """Rule term, monthly rate and instalment of every funded loan against the recorded instalment."""
     book = once_per_key(
         loans.select("loan_id", "loan_amount", "base_interest_rate", "course_duration_months", "emi_amount"), "loan_id"
     ).where(F.col("loan_amount") > 0)
@@ -214,7 +214,7 @@ def emi_recalculation(loans: DataFrame, policy: CreditPolicy = CREDIT_POLICY) ->
 
 
 def loan_lifecycle(loans: DataFrame, as_of: dt.date = AS_OF, policy: CreditPolicy = CREDIT_POLICY) -> DataFrame:
-    """Age and derived lifecycle status of every disbursed approved loan against the recorded status (U8, U10)."""
+    """Age and derived lifecycle status of every disbursed approved loan against the recorded status."""
     book = once_per_key(
         loans.select("loan_id", "loan_status", "disbursement_date", "course_duration_months", "current_loan_status"),
         "loan_id",

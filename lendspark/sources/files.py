@@ -21,7 +21,7 @@ DATE_FORMATS = ("yyyy-MM-dd", "dd/MM/yyyy")
 def csv_ingest(
     spark: SparkSession, path: str, table: str | StructType = "loans", date_formats: tuple[str, ...] = DATE_FORMATS
 ) -> DataFrame:
-    """Read headed CSV files with a table's fixed schema (S1).
+    """Read headed CSV files with a table's fixed schema.
 
     Nothing is inferred: text stays text (leading zeros kept), decimals keep
     their scale, empty fields are NULL. Date columns are read as text and
@@ -53,7 +53,7 @@ def csv_ingest(
 
 
 def iso_date_columns(df: DataFrame) -> DataFrame:
-    """Dates as ``yyyy-MM-dd`` text and timestamps as ISO-8601 UTC text, chosen by column type (F5)."""
+    """Dates as ``yyyy-MM-dd`` text and timestamps as ISO-8601 UTC text, chosen by column type."""
     tz = df.sparkSession.conf.get("spark.sql.session.timeZone")
     cols = []
     for field in df.schema.fields:
@@ -79,7 +79,7 @@ def _report(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
 
 
 def csv_export(tables: Mapping[str, DataFrame], path: str) -> DataFrame:
-    """Write each table as a folder of headed UTF-8 CSV files with ISO dates (S5).
+    """Write each table as a folder of headed UTF-8 CSV files with ISO dates.
 
     NULL is an empty field; a field holding the delimiter, a quote or a line
     break is quoted with inner quotes doubled, as relational loaders expect.
@@ -109,7 +109,7 @@ def csv_export(tables: Mapping[str, DataFrame], path: str) -> DataFrame:
 def parquet_export(
     tables: Mapping[str, DataFrame], path: str, partition_by: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Publish each table as its own Parquet folder under ``path``, replacing the previous version (S4).
+    """Publish each table as its own Parquet folder under ``path``, replacing the previous version.
 
     ``partition_by`` optionally names a partition column per table, so readers
     of one slice (a month, a status) prune the rest. Returns rows written per

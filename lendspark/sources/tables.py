@@ -16,7 +16,7 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one lending table with its fixed schema (S3).
+    """Read one lending table with its fixed schema.
 
     The schema is applied, never inferred, and the scan is lazy: Catalyst prunes
     the columns and pushes filters that later operators ask for into the
@@ -36,7 +36,7 @@ def table_scan(spark: SparkSession, name: str) -> DataFrame:
 
 
 def lookup_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType, name: str) -> DataFrame:
-    """Create a typed lookup from literal rows and register it as view ``name`` (S2).
+    """Create a typed lookup from literal rows and register it as view ``name``.
 
     Lookups are hand-kept and small (tens of rows), which is what makes them
     safe to broadcast into the fact joins.

@@ -70,14 +70,14 @@ def test_default_dating_and_buckets(spark):
 def test_market_scoring_known_answers(spark):
     markets = spark.createDataFrame(
         [
-            ("S1", "Alpha", "Tier1", 1, 90000, 800000, 5.3),
-            ("S2", "Beta", "Tier1", 1, 88000, 790000, 5.6),
-            ("S3", "Gamma", "Tier3", 1, 42000, 400000, 7.4),
+            ("Norland", "Alpha", "Tier1", 1, 90000, 800000, 5.3),
+            ("Southmark", "Beta", "Tier1", 1, 88000, 790000, 5.6),
+            ("Eastvale", "Gamma", "Tier3", 1, 42000, 400000, 7.4),
         ],
         MARKETS,
     )
     indicators = spark.createDataFrame(
-        [("S1", 2025, 8.3, 5.0, 90.0, 4.0), ("S2", 2025, 7.0, 5.0, 90.0, 4.0)], INDICATORS
+        [("Norland", 2025, 8.3, 5.0, 90.0, 4.0), ("Southmark", 2025, 7.0, 5.0, 90.0, 4.0)], INDICATORS
     )
     customers = spark.createDataFrame(
         [(c, None, None, None, None, None, None, None, None, city, None, None, "good", dt.date(2024, 1, 1), None, None,
@@ -105,7 +105,7 @@ def test_market_scoring_known_answers(spark):
     tier1 = [r for r in board if r.expansion_priority.startswith("TIER 1")][0]
     assert tier1.total_revenue_potential == 3205166581
     assert abs(tier1.avg_roi_multiple - 534.195) < 1e-9
-    assert tier1.recommended_entry_sequence == "Alpha (S1), Beta (S2)"
+    assert tier1.recommended_entry_sequence == "Alpha (Norland), Beta (Southmark)"
     assert [r.expansion_priority[:6] for r in board] == ["TIER 1", "TIER 3"]
 
 

@@ -164,12 +164,12 @@ def link_density(element: Element) -> float:
 
 def main_elements(root: Element) -> list[Element | tuple[str, int]]:
     """The best container and those of its siblings that read like it."""
-    best = max(score_tree(root), key=lambda e: e.points * (1 - link_density(e)))
-    above = best
-    while above is not None and above.tag not in ("article", "main"):
-        above = above.parent
-    if above is not None:  # the page itself says where its article begins and ends
-        return [above]
+    elements = score_tree(root)
+    # Where a page marks articles itself, one of those is the container.
+    articles = [e for e in elements if e.tag in ("article", "main") and e.length]
+    best = max(articles or elements, key=lambda e: e.points * (1 - link_density(e)))
+    if articles:
+        return [best]
     if best.parent is None:
         return [part for part in best.parts if not isinstance(part, Element) or link_density(part) < 0.5]
     kept = []

@@ -16,6 +16,9 @@ customer are added back from the broadcast lookup with an anti join on city.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -536,9 +539,16 @@ def market_scores_for_year(
     and the year's indicators (a lookup) are joined afterwards by state.
     """
     eligible = eligible_markets(markets, rules)
-    present = market_presence(eligible, customers, loans, None, status_col)
-    year_ind = indicators.where(F.col("year") == year).select(
-        F.col("state").alias("_ind_state"), *INDICATOR_VALUES
+    presence = market_presence(eligible.distinct(), customers, loans, None, status_col)
+    # Every market row gives one row, a repeated one as many as it has; of repeated indicators the smallest row counts.
+    same = reduce(and_, (presence[c].eqNullSafe(F.col(f"_each_{c}")) for c in eligible.columns if c in presence.columns))
+    each = eligible.select(*(F.col(c).alias(f"_each_{c}") for c in eligible.columns))
+    present = F.broadcast(each).join(presence, same).select(*presence.columns)
+    year_ind = (
+        indicators.where(F.col("year") == year)
+        .groupBy(F.col("state").alias("_ind_state"))
+        .agg(F.min(F.struct(*INDICATOR_VALUES)).alias("_values"))
+        .select("_ind_state", "_values.*")
     )
     with_ind = present.join(F.broadcast(year_ind), F.col("state") == F.col("_ind_state"), "left").drop("_ind_state")
     return score_markets(size_markets(with_ind, rules), rules).select(*YEAR_SCORE_COLUMNS)

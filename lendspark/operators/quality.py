@@ -5,7 +5,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lendspark.functions.keys import once_per_key
@@ -236,12 +236,13 @@ def query_metrics(spark: SparkSession, job: Callable[[], DataFrame], name: str =
     """Run a job once and return its run log: name, finish time, rows returned and duration in ms.
 
     The clock starts before the job's plan is built and stops after every row
-    of its result has been produced, so the whole job is timed. The rows are
-    counted on the executors; nothing but the count reaches the driver.
+    of its result has been produced with all its columns, so the whole job is
+    timed. The rows are counted on the way; nothing else reaches the driver.
     """
     started = time.time()
-    rows = job().count()
-    finished = time.time()
+    seen = Observation()
+    job().observe(seen, F.count(F.lit(1)).alias("rows")).write.format("noop").mode("overwrite").save()
+    finished, rows = time.time(), seen.get["rows"]
     return spark.createDataFrame(
         [(name, int(rows), max(0, int(round((finished - started) * 1000))), finished)],
         "query_name string, rows_processed bigint, execution_duration_ms bigint, _finished double",

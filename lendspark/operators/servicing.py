@@ -64,7 +64,8 @@ def schedule_from_terms(
     step = rules.days_per_instalment
     due = F.least(F.floor(F.datediff(F.lit(as_of), F.col("disbursement_date")) / F.lit(step)), term).cast("int")
     return (
-        loans.withColumn("_due", due)
+        loans.where(term.isNotNull())
+        .withColumn("_due", due)
         .where(F.col("_due") >= 1)
         .select("loan_id", "disbursement_date", F.explode(F.sequence(F.lit(1), F.col("_due"))).alias("payment_sequence_number"))
         .select(
@@ -309,6 +310,12 @@ def seasonal_lateness(payments: DataFrame, rules: ServicingRules = SERVICING_RUL
     )
 
 
+def transaction_reference(key: Column) -> Column:
+    """``TXN`` and the key, padded to 10 digits; longer keys stay whole."""
+    text = key.cast("string")
+    return F.concat(F.lit("TXN"), F.when(F.length(text) >= 10, text).otherwise(F.lpad(text, 10, "0")))
+
+
 def payment_references(payments: DataFrame) -> DataFrame:
     """A numeric key ``loan_id × 1000 + sequence`` and ``TXN`` + the key padded to 10 digits per instalment."""
     pairs = (
@@ -317,13 +324,11 @@ def payment_references(payments: DataFrame) -> DataFrame:
         .distinct()
     )
     key = F.col("loan_id") * F.lit(1000) + F.col("payment_sequence_number")
-    text = key.cast("string")
-    padded = F.when(F.length(text) >= 10, text).otherwise(F.lpad(text, 10, "0"))
     return pairs.select(
         "loan_id",
         "payment_sequence_number",
         key.cast("bigint").alias("payment_key"),
-        F.concat(F.lit("TXN"), padded).alias("transaction_reference"),
+        transaction_reference(key).alias("transaction_reference"),
     )
 
 

@@ -120,7 +120,7 @@ def city_profile(customers: DataFrame) -> DataFrame:
     people = once_per_key(customers.select("customer_id", "current_city", "current_state", "annual_income"), "customer_id")
     per_city = people.where(F.col("current_city").isNotNull()).groupBy("current_city").agg(
         F.count(F.lit(1)).alias("customers"),
-        F.first("current_state", ignorenulls=True).alias("current_state"),
+        F.mode("current_state", deterministic=True).alias("current_state"),
         F.avg(F.col("annual_income").cast("double")).alias("income_mean"),
         F.coalesce(F.stddev(F.col("annual_income").cast("double")), F.lit(0.0)).alias("income_sd"),
     )

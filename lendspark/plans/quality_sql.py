@@ -101,5 +101,5 @@ WITH l AS (SELECT DISTINCT loan_id, application_date, disbursement_date, loan_st
 r AS (SELECT *, CASE WHEN lag_days < 0 THEN 'before application'
                      WHEN loan_status IS NULL OR loan_status <> 'Approved' THEN 'not approved'
                      WHEN lag_days < 15 OR lag_days > 59 THEN 'lag out of range' END AS reason FROM l)
-SELECT * FROM r WHERE reason IS NOT NULL
+SELECT loan_id, application_date, disbursement_date, lag_days, loan_status, reason FROM r WHERE reason IS NOT NULL
 """

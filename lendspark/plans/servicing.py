@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lendspark.operators import recovery, servicing
-from lendspark.session import checkpoint_root
+from lendspark.session import output_root
 from lendspark.sources.files import write_table
 from lendspark.sources.tables import read_table, read_tables
 
@@ -18,7 +18,7 @@ def installment_schedule(spark: SparkSession, root: str) -> DataFrame:
 def amortization_ledger(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """The amortization ledger, written as a Parquet table and returned from the written files."""
     ledger = servicing.amortization_ledger(*read_tables(spark, root, "loans", "payments"))
-    return write_table(ledger, output or f"{checkpoint_root(spark)}/tables/amortization_ledger")
+    return write_table(ledger, output or f"{output_root(spark)}/tables/amortization_ledger")
 
 
 def loan_balances(spark: SparkSession, root: str) -> DataFrame:
@@ -69,7 +69,7 @@ def payment_references(spark: SparkSession, root: str) -> DataFrame:
 def collections_register(spark: SparkSession, root: str, output: str | None = None, position: float = 0.5) -> DataFrame:
     """The defaults and collections register, written as a Parquet folder and returned from it."""
     register = recovery.collections_register(*read_tables(spark, root, "loans", "payments"), position=position)
-    return write_table(register, output or f"{checkpoint_root(spark)}/tables/defaults_collections")
+    return write_table(register, output or f"{output_root(spark)}/tables/defaults_collections")
 
 
 def default_reasons(spark: SparkSession, root: str) -> DataFrame:

@@ -10,6 +10,7 @@ WITH l AS (
          CASE WHEN course_duration_months <= 24 THEN course_duration_months + 24 ELSE course_duration_months + 36 END AS term
   FROM loans
   WHERE current_loan_status IN ('Active', 'Closed', 'Defaulted') AND disbursement_date IS NOT NULL
+    AND course_duration_months IS NOT NULL
 ),
 n AS (SELECT *, least(CAST(floor(datediff('day', disbursement_date, DATE '2024-06-30') / 30) AS INTEGER), term) AS due FROM l)
 SELECT loan_id, CAST(k AS INTEGER) AS payment_sequence_number, CAST(disbursement_date + CAST(30 * k AS INTEGER) AS DATE) AS due_date

@@ -11,7 +11,7 @@ from lendspark.functions.draws import keyed_uniform
 from lendspark.operators import recovery, servicing, synthetic, underwriting
 from lendspark.operators.synthetic import weighted_category
 from lendspark.rules import AS_OF, SEED, SERVICING_RULES
-from lendspark.session import checkpoint_root
+from lendspark.session import output_root
 from lendspark.sources.files import write_table
 from lendspark.sources.tables import read_table, read_tables
 
@@ -40,14 +40,14 @@ def synthetic_applications(spark: SparkSession, root: str, seed: int = SEED) ->
 def _serviced_payments(book: DataFrame, as_of: dt.date, seed: int) -> DataFrame:
     """Instalments of the underwritten book paid in full on their due dates; defaulted loans stop early.
 
-    A defaulted loan pays instalments before a keyed stop in 1..max(1, n div 2).
+    A defaulted loan pays instalments up to a keyed stop in 1..max(1, n div 2).
     """
     serviced = book.where(F.col("current_loan_status").isin("Active", "Closed", "Defaulted"))
     schedule = servicing.schedule_from_terms(serviced, F.col("loan_term_months"), as_of)
     due = schedule.groupBy("loan_id").agg(F.max("payment_sequence_number").alias("_n"))
     stop = F.floor(keyed_uniform(F.col("loan_id"), "stop", seed) * F.greatest(F.lit(1), F.floor(F.col("_n") / 2))) + 1
     plan = schedule.join(due, "loan_id").join(book.select("loan_id", "current_loan_status", "emi_amount"), "loan_id")
-    kept = plan.where((F.col("current_loan_status") != "Defaulted") | (F.col("payment_sequence_number") < stop))
+    kept = plan.where((F.col("current_loan_status") != "Defaulted") | (F.col("payment_sequence_number") <= stop))
     key = F.col("loan_id") * F.lit(1000) + F.col("payment_sequence_number")
     methods = SERVICING_RULES.method_weights
     return kept.select(
@@ -59,7 +59,7 @@ def _serviced_payments(book: DataFrame, as_of: dt.date, seed: int) -> DataFrame:
         "payment_sequence_number",
         weighted_category(key, methods, "method", seed).alias("payment_method"),
         F.lit("Successful").alias("payment_status"),
-        F.concat(F.lit("TXN"), F.lpad(key.cast("string"), 10, "0")).alias("transaction_reference"),
+        servicing.transaction_reference(key).alias("transaction_reference"),
         F.to_timestamp(F.col("due_date")).alias("recorded_at"),
     )
 
@@ -72,7 +72,7 @@ def portfolio_dataset_build(spark: SparkSession, root: str, seed: int = SEED, as
     executor costs one table's stage, not the whole build. Returns rows and
     distinct keys per written table.
     """
-    out = f"{checkpoint_root(spark)}/portfolio_dataset"
+    out = f"{output_root(spark)}/portfolio_dataset"
     institutions = write_table(synthetic_institutions(spark, root, seed), f"{out}/institutions")
     customers = write_table(synthetic_customers(spark, root, seed), f"{out}/customers")
     applications = write_table(synthetic.synthetic_applications(customers, institutions, seed), f"{out}/applications")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lendspark.operators import underwriting as ops
-from lendspark.session import checkpoint_root
+from lendspark.session import output_root
 from lendspark.sources.files import write_table
 from lendspark.sources.tables import read_table, read_tables
 
@@ -18,7 +18,7 @@ def approval_decisions(spark: SparkSession, root: str) -> DataFrame:
 def underwrite_applications(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """The approved loan book, written as a Parquet table (replacing the last run) and returned from it."""
     book = ops.underwrite(*read_tables(spark, root, "loans", "customers"))
-    return write_table(book, output or f"{checkpoint_root(spark)}/tables/approved_loan_book")
+    return write_table(book, output or f"{output_root(spark)}/tables/approved_loan_book")
 
 
 def approval_rate_by_score_band(spark: SparkSession, root: str) -> DataFrame:
@@ -51,4 +51,4 @@ def default_risk_model(spark: SparkSession, root: str, model_path: str | None =
     from lendspark.operators.risk_model import default_risk_model as fit_and_score
 
     loans, customers = read_tables(spark, root, "loans", "customers")
-    return fit_and_score(loans, customers, model_path or f"{checkpoint_root(spark)}/models/default_risk")
+    return fit_and_score(loans, customers, model_path or f"{output_root(spark)}/models/default_risk")

@@ -61,6 +61,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def output_root(spark: SparkSession) -> str:
+    """Folder of published tables, exports and models: the same for every session with one ``spark.checkpoint.dir``.
+
+    The checkpoint folder itself is new for each session, so output there would
+    pile up instead of being replaced.
+    """
+    shared = spark.conf.get("spark.checkpoint.dir", None)
+    return f"{shared.rstrip('/')}/published" if shared else checkpoint_root(spark)
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one job's output."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -19,7 +19,8 @@ DATE_FORMATS = ("yyyy-MM-dd", "dd/MM/yyyy")
 
 
 def csv_ingest(
-    spark: SparkSession, path: str, table: str | StructType = "loans", date_formats: tuple[str, ...] = DATE_FORMATS
+    spark: SparkSession, path: str, table: str | StructType = "loans", date_formats: tuple[str, ...] = DATE_FORMATS,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read headed CSV files with a table's fixed schema.
 
@@ -27,7 +28,10 @@ def csv_ingest(
     their scale, empty fields are NULL. Date columns are read as text and
     parsed with each accepted format in turn, so files written with
     ``dd/MM/yyyy`` and files written with ``yyyy-MM-dd`` load alike. CRLF and
-    LF line ends are both accepted; the header of every file is skipped.
+    LF line ends are both accepted. Each file's header must name the schema's
+    columns in order, and a date that fits no format is an error: nothing is
+    loaded into the wrong field or lost. Set ``multi_line`` for files with line
+    breaks inside quoted text; such files are read by one task each.
     """
     schema = TABLES[table] if isinstance(table, str) else table
     as_text = StructType(
@@ -39,14 +43,17 @@ def csv_ingest(
         .option("quote", "\"")
         .option("escape", "\"")
         .option("mode", "FAILFAST")
-        .option("multiLine", False)
+        .option("multiLine", multi_line)
+        .option("enforceSchema", False)
         .csv(path)
     )
     parsed = []
     for field in schema.fields:
         if isinstance(field.dataType, DateType):
             text = F.trim(F.col(field.name))
-            parsed.append(F.coalesce(*(F.try_to_date(text, fmt) for fmt in date_formats)).alias(field.name))
+            wrong = F.raise_error(F.concat(F.lit(f"unreadable date in {field.name}: "), text)).cast("date")
+            dates = F.coalesce(*(F.try_to_date(text, fmt) for fmt in date_formats), wrong)
+            parsed.append(F.when(F.length(text) > 0, dates).alias(field.name))
         else:
             parsed.append(F.col(field.name))
     return raw.select(*parsed)
@@ -99,6 +106,8 @@ def csv_export(tables: Mapping[str, DataFrame], path: str) -> DataFrame:
                 .option("nullValue", "")
                 .option("emptyValue", '""')
                 .option("lineSep", "\n")
+                .option("ignoreLeadingWhiteSpace", False)
+                .option("ignoreTrailingWhiteSpace", False)
                 .csv(target)
             )
 

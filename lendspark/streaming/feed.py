@@ -4,10 +4,8 @@ The feed is a folder of Parquet files that the gateway lands in arrival
 (``recorded_at``) order. Every job:
 
 * reads it with the fixed payments schema, never inferring one;
-* drops re-sent copies with a stateful de-duplication keyed by
-  ``(payment_id, recorded_at)`` under a watermark on ``recorded_at`` (copies are
-  identical in every column, so the pair is exact, and the watermark lets Spark
-  evict keys once no copy can still arrive, keeping state bounded);
+* counts re-sent copies once, however late they or the payment itself land.
+  No watermark is used for that, because it would discard late payments;
 * writes through ``foreachBatch`` into one folder per micro-batch id, replacing
   that folder, so a batch replayed after a failure rewrites the same files and
   the sink is exactly-once together with the checkpoint.
@@ -32,7 +30,6 @@ from lendspark.rules import AS_OF, SERVICEABLE_STATUSES, SERVICING_RULES
 from lendspark.schemas import PAYMENTS
 
 VALID_STATUSES = ("Successful", "Failed", "Pending", "Unallocated")
-DEDUP_DELAY = "2 days"
 
 
 def payment_feed(
@@ -47,9 +44,9 @@ def payment_feed(
     return reader.load(source)
 
 
-def without_resent(feed: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Drop re-sent copies of a payment, keeping the de-duplication state bounded by the watermark."""
-    return feed.withWatermark("recorded_at", delay).dropDuplicates(["payment_id", "recorded_at"])
+def without_resent(feed: DataFrame) -> DataFrame:
+    """Drop re-sent copies of a payment; the state keeps one short key per row, so filter the feed first."""
+    return feed.dropDuplicates(["payment_id", "recorded_at"])
 
 
 def _batch_folder(root: str, batch_id: int) -> str:
@@ -82,20 +79,28 @@ def ingest_payment_feed(feed: DataFrame, store: str, quarantine: str, checkpoint
     """Store each distinct valid payment once, keyed by ``payment_id``; quarantine invalid rows with a reason.
 
     Returns the finished streaming query. The store is a Parquet folder with
-    one partition per micro-batch; because de-duplication is global (stateful),
-    each ``payment_id`` lands in exactly one partition, so reading the folder
-    gives the upserted table.
+    one partition per micro-batch and, in it, per month of ``recorded_at``. Copies of a
+    row share that month, so a batch is compared only with the months it holds
+    itself, in earlier batches: no state grows, and a payment that lands weeks
+    late is stored like any other.
     """
-    labelled = without_resent(feed).withColumn("_reason", invalid_reason())
+    labelled = feed.withColumn("_reason", invalid_reason())
+    fields = PAYMENTS.fieldNames()
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.withColumn("recorded_month", F.date_trunc("month", "recorded_at").cast("date")).withColumn("_copy", F.xxhash64(*fields))
         batch.persist()
-        batch.where(F.col("_reason").isNull()).drop("_reason").write.mode("overwrite").parquet(
-            _batch_folder(store, batch_id)
-        )
-        batch.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason").write.mode(
-            "overwrite"
-        ).parquet(_batch_folder(quarantine, batch_id))
+        months = [row[0] for row in batch.select("recorded_month").distinct().collect()]
+        valid = batch.where(F.col("_reason").isNull()).drop("_reason")
+        invalid = batch.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
+        for rows, folder, key in ((valid, store, "payment_id"), (invalid, quarantine, "_copy")):
+            rows = rows.dropDuplicates([key])
+            if batch_id > 0:
+                earlier = batch.sparkSession.read.schema(rows.schema).parquet(folder.rstrip("/"))
+                same_month = F.col("recorded_month").isin([d for d in months if d]) | F.col("recorded_month").isNull()
+                earlier = earlier.where(same_month & (F.col("batch_id") < batch_id)).select(key)
+                rows = rows.join(earlier, key, "left_anti")
+            rows.repartition("recorded_month").write.mode("overwrite").partitionBy("recorded_month").parquet(_batch_folder(folder, batch_id))
         batch.unpersist()
 
     return _run(labelled.writeStream.foreachBatch(write), checkpoint)
@@ -156,8 +161,7 @@ def late_payment_alerts(feed: DataFrame, output: str, checkpoint: str, days: int
     """One alert row per payment made more than ``days`` after its due date, appended as the feed arrives."""
     delay = F.datediff("payment_date", "due_date")
     alerts = (
-        without_resent(feed)
-        .where(F.col("due_date").isNotNull() & (delay > days))
+        without_resent(feed.where(F.col("due_date").isNotNull() & (delay > days)))
         .select("payment_id", "loan_id", "due_date", "payment_date", delay.alias("days_late"), "payment_status", "recorded_at")
     )
     return _run(alerts.writeStream.outputMode("append").format("parquet").option("path", output), checkpoint)
@@ -286,7 +290,7 @@ def loan_balance_stream(feed: DataFrame, loans: DataFrame, output: str, checkpoi
     book = once_per_key(
         loans.select("loan_id", "loan_amount", "base_interest_rate", "current_loan_status"), "loan_id"
     ).where((F.col("loan_amount") > 0) & F.col("current_loan_status").isin(*SERVICEABLE_STATUSES))
-    payments = without_resent(feed).join(
+    payments = feed.join(
         book.select(
             "loan_id",
             F.col("loan_amount").cast("double").alias("loan_amount"),

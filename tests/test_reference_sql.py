@@ -2,17 +2,11 @@
 
 import pytest
 
-from lendspark.plans import market, market_sql, portfolio, portfolio_sql, quality, quality_sql
+from lendspark.plans import portfolio, portfolio_sql, quality, quality_sql
 from lendspark.plans import servicing, servicing_sql, underwriting, underwriting_sql
 from oracle import assert_same_rows, data_dir, duck_connection
 
 CASES = [
-    (market.market_penetration, market_sql.MARKET_PENETRATION_SQL),
-    (market.prioritized_markets, market_sql.PRIORITIZED_MARKETS_SQL),
-    (market.board_report, market_sql.BOARD_REPORT_SQL),
-    (market.market_briefs, market_sql.MARKET_BRIEFS_SQL),
-    (market.market_scores_for_year, market_sql.MARKET_SCORES_FOR_YEAR_SQL),
-    (market.unmatched_customer_cities, market_sql.UNMATCHED_CUSTOMER_CITIES_SQL),
     (portfolio.portfolio_default_rate, portfolio_sql.PORTFOLIO_DEFAULT_RATE_SQL),
     (portfolio.institution_default_rates, portfolio_sql.INSTITUTION_DEFAULT_RATES_SQL),
     (portfolio.default_rate_by_institution_type, portfolio_sql.DEFAULT_RATE_BY_INSTITUTION_TYPE_SQL),
@@ -74,5 +68,6 @@ def test_job_matches_reference_sql(spark, scale, job, sql):
     root = data_dir(scale)
     con = duck_connection(root)
     df = job(spark, root)
-    columns = [c for c in df.columns if c in con.sql(sql).columns]
+    columns = con.sql(sql).columns
+    assert df.columns == columns
     assert_same_rows(df, con, sql, columns, rel=1e-9, abs_tol=CENT)

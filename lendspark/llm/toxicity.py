@@ -19,6 +19,7 @@ from lendspark.llm.words import Words, hash_words, mix
 # words beyond the context is lost.
 BLOCK = 64
 CONTEXT = 16
+BLOCKS_AT_ONCE = 2048
 # Bytes of the beginnings of words that are features beside the whole word: insults are inflected and compounded.
 PREFIXES = (5, 7)
 _BITS = 22
@@ -177,9 +178,10 @@ def _train(features: np.ndarray, bounds: np.ndarray, toxic: np.ndarray, rounds:
 def toxic_words(features: np.ndarray, bounds: np.ndarray, tagger: SpanTagger) -> np.ndarray:
     """P(toxic) of each word of consecutive documents."""
     place, own = _blocks(bounds)
-    chance, _ = marginals(np.append(tagger.word_scores(features), 0.0)[place], place >= 0, tagger.moves)
-    out = np.zeros(features.shape[1])
-    out[place[own]] = chance[own]
+    scores, out = np.append(tagger.word_scores(features), 0.0), np.zeros(features.shape[1])
+    for k in range(0, len(place), BLOCKS_AT_ONCE):
+        at, mine = place[k : k + BLOCKS_AT_ONCE], own[k : k + BLOCKS_AT_ONCE]
+        out[at[mine]] = marginals(scores[at], at >= 0, tagger.moves)[0][mine]
     return out
 
 

@@ -60,7 +60,8 @@ def learn_profiles(docs: DataFrame, max_docs: int = 1000, text: str = "text", la
     named = docs.filter(F.col(lang).isNotNull() & F.col(text).isNotNull())
     order = Window.partitionBy(lang).orderBy(F.xxhash64(F.col(key).cast("string")), key)
     chosen = named.select(lang, key).withColumn("place", F.row_number().over(order)).filter(F.col("place") <= max_docs)
-    sample = named.select(lang, key, text).join(chosen.select(lang, key).distinct(), [lang, key])
+    # At most max_docs keys per language are sent to the tasks, so the texts need no shuffle.
+    sample = named.select(lang, key, text).join(F.broadcast(chosen.select(lang, key).distinct()), [lang, key])
 
     def count(texts: pa.Array) -> list[pa.Array]:
         """Letters of each text with their counts, and its words as code points."""

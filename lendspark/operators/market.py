@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from lendspark.functions.bands import first_match
 from lendspark.functions.keys import once_per_key
-from lendspark.rules import COMPLEXITY, FUNDING, MARKET_RULES, NO_FUNDING, TIMELINE, MarketRules
+from lendspark.rules import CITY_ALIASES, COMPLEXITY, FUNDING, MARKET_RULES, NO_FUNDING, TIMELINE, MarketRules
 
 MARKET_COLUMNS = [
     "state",
@@ -557,9 +557,9 @@ def market_scores_for_year(
 # ---------------------------------------------------------------- coverage gaps
 
 
-def _loose_city(col: str) -> Column:
+def _loose_city(city: Column | str) -> Column:
     """City text with surrounding white space (no-break spaces too) removed, lower-cased."""
-    return F.lower(F.regexp_replace(F.col(col), r"^[\s\p{Z}]+|[\s\p{Z}]+$", ""))
+    return F.lower(F.regexp_replace(F.col(city) if isinstance(city, str) else city, r"^[\s\p{Z}]+|[\s\p{Z}]+$", ""))
 
 
 def unmatched_customer_cities(customers: DataFrame, markets: DataFrame) -> DataFrame:
@@ -583,3 +583,33 @@ def unmatched_customer_cities(customers: DataFrame, markets: DataFrame) -> DataF
         .join(F.broadcast(loose), "_loose", "left")
         .select("current_city", "customers", "near_match")
     )
+
+
+def assign_markets(customers: DataFrame, markets: DataFrame, aliases: dict[str, str] = CITY_ALIASES) -> DataFrame:
+    """The market of each customer, found by city without regard to case and outer white space, else by alias.
+
+    Of several markets with the city's name, the one in the customer's state is
+    taken, else the first by state and name. The markets lookup is reduced to one
+    row per city name and broadcast.
+    """
+    tiers = markets.groupBy("state", "city").agg(F.coalesce(F.min("tier_classification"), F.lit("Tier3")).alias("tier"))
+    named = tiers.groupBy(_loose_city("city").alias("name")).agg(F.sort_array(F.collect_list(F.struct("state", "city", "tier"))).alias("found"))
+    own, other = (F.broadcast(named.select(F.col("name").alias(f"{k}_name"), F.col("found").alias(f"{k}_found"))) for k in ("own", "alias"))
+    people = once_per_key(customers.select("customer_id", "current_city", "current_state"), "customer_id")
+    name = _loose_city("current_city")
+    known_as = first_match([(name == _loose_city(F.lit(a)), _loose_city(F.lit(b))) for a, b in aliases.items()], F.lit(None).cast("string"))
+    people = people.withColumns({"own_name": name, "alias_name": known_as}).join(own, "own_name", "left").join(other, "alias_name", "left")
+    candidates = F.coalesce("own_found", "alias_found")
+    at_home = F.filter(candidates, lambda m: m["state"] == F.col("current_state"))
+    placed = people.withColumn("market", F.coalesce(F.get(at_home, 0), F.get(candidates, 0)))
+    return placed.select(
+        "customer_id",
+        F.col("market.city").alias("market_city"),
+        F.coalesce("market.state", F.lit("Various")).alias("state"),
+        F.coalesce("market.tier", F.lit("Tier3")).alias("tier"),
+        F.when(F.col("market").isNull(), "none")
+        .when(F.col("own_found").isNull(), "alias")
+        .when(F.col("current_city") == F.col("market.city"), "exact")
+        .otherwise("cleaned")
+        .alias("match_type"),
+    )

@@ -256,6 +256,38 @@ def inactive_partner_lending(loans: DataFrame, institutions: DataFrame) -> DataF
     ).where(F.col("reason").isNotNull())
 
 
+def institution_concentration(loans: DataFrame, institutions: DataFrame) -> DataFrame:
+    """Share of the approved book per partner school, per school type and overall, with the largest school of each.
+
+    Loans are summed per school first; the three levels are grouping sets over those sums.
+    """
+    approved = _rows(loans, "loan_id", "loan_status", "institution_id", "loan_amount").where(_is("loan_status", "Approved"))
+    per_school = approved.groupBy("institution_id").agg(
+        F.count(F.lit(1)).alias("loans"), _money_sum("loan_amount").alias("exposure")
+    )
+    schools = per_school.join(institutions.select("institution_id", "institution_type"), "institution_id", "left").withColumn(
+        "largest", F.struct("exposure", (-F.col("institution_id")).alias("negative_id"))
+    )
+    kind, school = F.col("institution_type"), F.col("institution_id")
+    levels = schools.groupingSets([[kind, school], [kind], []], kind, school).agg(
+        F.grouping_id().alias("grouping"),
+        F.sum("loans").alias("loans"),
+        _money_sum("exposure").alias("exposure"),
+        F.max("largest").alias("largest"),
+    )
+    book = per_school.agg(F.sum("exposure")).scalar()
+    return levels.select(
+        F.when(F.col("grouping") == 0, "institution").when(F.col("grouping") == 1, "type").otherwise("book").alias("level"),
+        "institution_type",
+        "institution_id",
+        "loans",
+        "exposure",
+        try_ratio(F.col("exposure"), book).alias("share_of_book"),
+        (-F.col("largest.negative_id")).alias("largest_institution_id"),
+        F.col("largest.exposure").alias("largest_exposure"),
+    )
+
+
 # ---------------------------------------------------------------- payment feed summaries
 
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendspark.functions.keys import once_per_key
+from lendspark.rules import EXPECTED_MIX
 from lendspark.schemas import KEYS
 
 
@@ -253,3 +254,42 @@ def query_metrics(spark: SparkSession, job: Callable[[], DataFrame], name: str =
         "execution_duration_ms",
     )
 
+
+def distribution_check(tables: Mapping[str, DataFrame], weights: Mapping = EXPECTED_MIX) -> DataFrame:
+    """Observed share of each category beside its expected share, for the columns that ``weights`` names.
+
+    ``weights`` maps table to column to category to weight. Each table is read
+    once for all its columns. A category that is only expected has no records;
+    one that is only observed has no expected share.
+    """
+    parts = []
+    for name, columns in weights.items():
+        key = KEYS[name]
+        rows = once_per_key(tables[name].select(key, *columns), key)
+        values = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("category")) for c in columns]
+        seen = rows.select(F.inline(F.array(*values))).groupBy("column_name", "category").agg(F.count(F.lit(1)).alias("records"))
+        parts.append(seen.select(F.lit(name).alias("table_name"), "*", F.lit(None).cast("double").alias("expected_share")))
+    expected = [
+        (name, column, str(category), 0, weight / sum(mix.values()))
+        for name, columns in weights.items()
+        for column, mix in columns.items()
+        for category, weight in mix.items()
+    ]
+    found = next(iter(tables.values())).sparkSession.createDataFrame(
+        expected, "table_name string, column_name string, category string, records bigint, expected_share double"
+    )
+    for part in parts:
+        found = found.unionByName(part)
+    merged = found.groupBy("table_name", "column_name", "category").agg(
+        F.sum("records").alias("records"), F.max("expected_share").alias("expected_share")
+    )
+    total = F.sum("records").over(Window.partitionBy("table_name", "column_name"))
+    return merged.withColumn("observed_share", F.try_divide(F.col("records").cast("double"), total)).select(
+        "table_name",
+        "column_name",
+        "category",
+        "records",
+        "observed_share",
+        "expected_share",
+        (F.col("observed_share") - F.col("expected_share")).alias("difference"),
+    )

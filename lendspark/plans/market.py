@@ -45,3 +45,8 @@ def unmatched_customer_cities(spark: SparkSession, root: str) -> DataFrame:
     """Customer city spellings that match no market, with the market they probably mean."""
     markets, customers = read_tables(spark, root, "markets", "customers")
     return ops.unmatched_customer_cities(customers, markets)
+
+
+def customer_market_assignment(spark: SparkSession, root: str) -> DataFrame:
+    """The market, state and tier of every customer."""
+    return ops.assign_markets(*read_tables(spark, root, "customers", "markets"))

@@ -76,3 +76,8 @@ def payment_status_counts(spark: SparkSession, root: str) -> DataFrame:
 def payment_method_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Observed against expected payment-method mix."""
     return ops.payment_method_distribution(read_table(spark, root, "payments"))
+
+
+def institution_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """Share of the approved book per partner school and school type."""
+    return ops.institution_concentration(*read_tables(spark, root, "loans", "institutions"))

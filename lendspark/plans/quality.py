@@ -80,3 +80,8 @@ def query_run_log(spark: SparkSession, root: str, name: str = "Portfolio Dashboa
         return market_ops.board_report(*read_tables(spark, root, "markets", "customers", "loans", "indicators"))
 
     return ops.query_metrics(spark, job, name)
+
+
+def distribution_check(spark: SparkSession, root: str) -> DataFrame:
+    """Observed against expected mix of the categorical columns."""
+    return ops.distribution_check({name: read_table(spark, root, name) for name in ("customers", "loans", "institutions", "payments")})

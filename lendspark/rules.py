@@ -151,3 +151,25 @@ CREDIT_POLICY = CreditPolicy()
 SERVICING_RULES = ServicingRules()
 RECOVERY_RULES = RecoveryRules()
 
+# Expected weight of each category, per table and column.
+EXPECTED_MIX: dict[str, dict[str, dict[object, float]]] = {
+    "customers": {
+        "gender": {"M": 60, "F": 40},
+        "employment_type": {
+            "Student": 45, "Part-time Employee": 20, "Full-time Employee": 25, "Self-employed": 8, "Unemployed": 2,
+        },
+        "customer_profile": {"excellent": 20, "good": 45, "fair": 25, "poor": 10},
+        "kyc_status": {"Verified": 85, "Pending": 12, "Rejected": 3},
+    },
+    "loans": {
+        "loan_purpose": {
+            "Tuition Fee": 60, "Hostel Fee": 15, "Equipment": 10, "Books & Stationery": 5, "Examination Fee": 5, "Living Expenses": 5,
+        },
+        "course_duration_months": {12: 10, 24: 20, 36: 30, 48: 30, 60: 10},
+    },
+    "institutions": {"partnership_status": {"Active": 85, "Inactive": 10, "Under Review": 5}},
+    "payments": {"payment_method": dict(SERVICING_RULES.method_weights)},
+}
+
+# Names under which customers write a market city, and the name in the markets table.
+CITY_ALIASES: dict[str, str] = {"Corvale": "New Corvale"}

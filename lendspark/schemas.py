@@ -117,6 +117,13 @@ PAYMENTS = _schema(
     ("recorded_at", TimestampType()),
 )
 
+REVERSALS = _schema(
+    ("reversal_payment_id", LongType()),
+    ("original_payment_id", LongType()),
+    ("reversal_reason", StringType()),
+    ("notified_at", TimestampType()),
+)
+
 TABLES: dict[str, StructType] = {
     "markets": MARKETS,
     "indicators": INDICATORS,
@@ -124,6 +131,7 @@ TABLES: dict[str, StructType] = {
     "customers": CUSTOMERS,
     "loans": LOANS,
     "payments": PAYMENTS,
+    "reversals": REVERSALS,
 }
 
 # Key column of each table: the first column, and for the feeds the column whose
@@ -135,4 +143,5 @@ KEYS: dict[str, str] = {
     "customers": "customer_id",
     "loans": "loan_id",
     "payments": "payment_id",
+    "reversals": "reversal_payment_id",
 }

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -199,23 +199,17 @@ def _packed_features(texts: pa.Array) -> list[pa.Array]:
     return [pa.array([features[:, a:b].tobytes() for a, b in zip(words.bounds[:-1], words.bounds[1:])], pa.binary())]
 
 
-def learn_tagger(
-    docs: DataFrame, labels: DataFrame, max_docs: int = 4000, rounds: int = 40, penalty: float = 0.02, text: str = "text", key: str = "doc_id"
-) -> SpanTagger:
-    """Fits the tagger on at most ``max_docs`` labelled documents, chosen by a hash of the key.
+def _nothing_toxic() -> SpanTagger:
+    """The tagger to which every word is clean."""
+    return SpanTagger(np.empty(0, np.uint64), np.empty(0), -10.0, np.zeros((2, 2)), (-4.0, 6.0))
 
-    Rows with a null label are left out. Without toxic documents every word is clean.
-    """
-    known = labels.filter(F.col("toxic").isNotNull()).select(key, F.col("toxic").cast("int").alias("_toxic"))
-    chosen = known.orderBy(F.xxhash64(F.col(key).cast("string")), key).limit(max_docs)
-    sample = add_text_columns(docs.select(key, text).join(chosen, key), text, "features binary", _packed_features, keep=["_toxic"])
-    rows = sample.collect()
-    toxic = np.array([r["_toxic"] for r in rows], np.float64)
-    arrays = [np.frombuffer(r["features"], np.uint64).reshape(1 + len(PREFIXES), -1) for r in rows]
+
+def _fit(arrays: Sequence[np.ndarray], toxic: np.ndarray, rounds: int, penalty: float) -> SpanTagger:
+    """The tagger for documents with these word features and labels, with the scale of its scores."""
     bounds = np.concatenate(([0], np.cumsum([a.shape[1] for a in arrays]))).astype(np.int64)
-    features = np.concatenate(arrays, axis=1) if arrays else np.empty((1 + len(PREFIXES), 0), np.uint64)
+    features = np.concatenate(arrays, axis=1)
     if not toxic.any() or not features.size:
-        return SpanTagger(np.empty(0, np.uint64), np.empty(0), -10.0, np.zeros((2, 2)), (-4.0, 6.0))
+        return _nothing_toxic()
     tagger = _train(features, bounds, toxic, rounds, penalty)
     # Newton steps for the odds of the document label given log(1 + expected toxic words).
     x = np.log1p(_expected(toxic_words(features, bounds, tagger), bounds))
@@ -228,6 +222,36 @@ def learn_tagger(
     return tagger
 
 
+def learn_tagger(
+    docs: DataFrame, labels: DataFrame, max_docs: int = 4000, rounds: int = 40, penalty: float = 0.02, text: str = "text", key: str = "doc_id"
+) -> SpanTagger:
+    """Fits the tagger on at most ``max_docs`` labelled documents, chosen by a hash of the key.
+
+    Rows with a null label are left out. Without toxic documents every word is clean.
+    """
+    known = labels.filter(F.col("toxic").isNotNull()).select(key, F.col("toxic").cast("int").alias("_toxic"))
+    chosen = known.orderBy(F.xxhash64(F.col(key).cast("string")), key).limit(max_docs)
+    sample = add_text_columns(docs.select(key, text).join(chosen, key), text, "features binary", _packed_features, keep=[key, "_toxic"])
+
+    def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        toxic, arrays = [], []
+        for batch in batches:
+            toxic += batch.column("_toxic").to_pylist()
+            arrays += [np.frombuffer(f.as_buffer(), np.uint64).reshape(1 + len(PREFIXES), -1) for f in batch.column("features")]
+        if arrays:
+            tagger = _fit(arrays, np.array(toxic, np.float64), rounds, penalty)
+            row = {"features": tagger.features.tobytes(), "weights": tagger.weights.tobytes(), "bias": tagger.bias}
+            yield pa.RecordBatch.from_pylist([row | {"moves": tagger.moves.ravel().tolist(), "scale": list(tagger.scale)}])
+
+    # One task fits the bounded sample, in a fixed order, so that a repeated run learns the same.
+    rows = sample.repartition(1).sortWithinPartitions(key, "features").select("_toxic", "features")
+    found = rows.mapInArrow(fit, "features binary, weights binary, bias double, moves array<double>, scale array<double>").first()
+    if found is None:
+        return _nothing_toxic()
+    features, weights = np.frombuffer(found["features"], np.uint64), np.frombuffer(found["weights"], np.float64)
+    return SpanTagger(features, weights, found["bias"], np.array(found["moves"]).reshape(2, 2), tuple(found["scale"]))
+
+
 def score_toxicity(docs: DataFrame, tagger: SpanTagger, text: str = "text", span_at: float = 0.5, keep: Sequence[str] | None = None, names: tuple[str, str] = ("score", "spans")) -> DataFrame:
     """Adds ``score`` (0 to 1) and ``spans``, the byte ranges of toxic words in the UTF-8 text.
 

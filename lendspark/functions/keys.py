@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def once_per_key(df: DataFrame, *keys: str) -> DataFrame:
+def once_per_key(df: DataFrame, *keys: str, by: str | None = None) -> DataFrame:
     """Keep one row per key of an already projected frame.
 
     The feeds re-send rows as exact copies: rows that agree on the key agree on
@@ -14,8 +14,11 @@ def once_per_key(df: DataFrame, *keys: str) -> DataFrame:
     (map-side) step collapses copies before the shuffle. Project to the
     columns you need first (the key among them): the shuffle then carries only
     those.
+
+    ``by`` names the column of the join or grouping that follows. Copies agree
+    on it too, so rows are shuffled on it once and the next step finds them in place.
     """
     missing = [k for k in keys if k not in df.columns]
     if missing:
         raise ValueError(f"key columns {missing} are not in the projection {df.columns}")
-    return df.distinct()
+    return (df.repartition(by) if by else df).distinct()

@@ -21,7 +21,7 @@ from operator import and_
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendspark.functions.bands import first_match
@@ -110,12 +110,12 @@ def size_markets(markets: DataFrame, rules: MarketRules = MARKET_RULES) -> DataF
 
 
 def _customer_cities(customers: DataFrame) -> DataFrame:
-    return once_per_key(customers.select("customer_id", "current_city"), "customer_id")
+    return once_per_key(customers.select("customer_id", "current_city"), "customer_id", by="customer_id")
 
 
 def _loan_facts(loans: DataFrame) -> DataFrame:
     cols = ["loan_id", "customer_id", "loan_amount", "application_date", "disbursement_date", "current_loan_status"]
-    return once_per_key(loans.select(*cols), "loan_id")
+    return once_per_key(loans.select(*cols), "loan_id", by="customer_id")
 
 
 def market_customers(markets: DataFrame, customers: DataFrame) -> DataFrame:
@@ -147,16 +147,15 @@ def loan_year_indicators(df: DataFrame, indicators: DataFrame) -> DataFrame:
     return df.join(F.broadcast(ind), cond, "left").drop("_ind_state", "_ind_year")
 
 
-def _presence_aggregate(joined: DataFrame, grain: list[str], status_col: str) -> DataFrame:
-    """Presence figures over joined rows, in three steps that keep the ``customer_id`` partitioning of the join.
+def _presence_aggregate(markets: DataFrame, joined: DataFrame, grain: list[str], status_col: str) -> DataFrame:
+    """Presence figures over joined rows, and a row of zeros for each market without any.
 
-    ``_real`` is 0 on the one sentinel row each market contributes, so the
-    sentinel is never counted; it only guarantees that a market without
-    customers still forms a group.
+    Loans, then customers are counted where the join left them, partitioned by
+    ``customer_id``. Only one partial row per market and task is shuffled after that.
     """
     days = F.datediff("disbursement_date", "application_date")
     per_loan = joined.groupBy(*grain, "customer_id", "loan_id").agg(
-        F.sum("_real").alias("_rows"),
+        F.count(F.lit(1)).alias("_rows"),
         F.count_if(F.col(status_col) == "Defaulted").alias("_defaulted"),
         F.sum("loan_amount").alias("_amount"),
         F.count("loan_amount").alias("_amount_n"),
@@ -173,14 +172,13 @@ def _presence_aggregate(joined: DataFrame, grain: list[str], status_col: str) ->
         F.sum("_amount").cast("decimal(25,2)").alias("our_portfolio_value"),
         *(F.sum(c).alias(c) for c in ("_amount_n", "_rows", "_defaulted", "_days", "_days_n")),
     )
-    # A market's sentinel-only group survives only when the market has no other group.
-    market = Window.partitionBy(*MARKET_COLUMNS)
-    kept = per_market.withColumn("_groups", F.count(F.lit(1)).over(market)).where(
-        (F.col("_rows") > 0) | (F.col("_groups") == 1)
-    )
+    # Markets without customers come from the lookup.
+    listed = markets.select(*(F.col(c).alias(f"_{c}") for c in MARKET_COLUMNS)).distinct()
+    same = reduce(and_, (F.col(f"_{c}").eqNullSafe(F.col(c)) for c in MARKET_COLUMNS))
+    kept = listed.join(per_market, same, "left")
     return kept.select(
-        *grain,
-        F.col("our_customers").cast("bigint").alias("our_customers"),
+        *(F.col(f"_{c}").alias(c) if c in MARKET_COLUMNS else F.col(c) for c in grain),
+        F.coalesce(F.col("our_customers"), F.lit(0)).cast("bigint").alias("our_customers"),
         F.coalesce(F.col("our_loans"), F.lit(0)).cast("bigint").alias("our_loans"),
         "our_portfolio_value",
         F.try_divide(F.col("our_portfolio_value").cast("double"), F.col("_amount_n").cast("double")).alias(
@@ -193,16 +191,6 @@ def _presence_aggregate(joined: DataFrame, grain: list[str], status_col: str) ->
     )
 
 
-def _market_sentinels(markets: DataFrame, like: DataFrame) -> DataFrame:
-    """One uncounted row per market, shaped like the joined rows."""
-    cols = [
-        F.col(c) if c in MARKET_COLUMNS else F.lit(None).cast(like.schema[c].dataType).alias(c)
-        for c in like.columns
-        if c != "_real"
-    ]
-    return markets.select(*cols, F.lit(0).alias("_real"))
-
-
 def market_presence(
     markets: DataFrame,
     customers: DataFrame,
@@ -216,9 +204,7 @@ def market_presence(
     each loan's disbursement year; without, one row per market row. The default
     rate is the percentage of joined rows (customers without loans included)
     whose ``status_col`` is ``Defaulted``, to 2 places; 0 for an empty market.
-    Every market row appears: markets without customers come from one sentinel
-    row per market taken from the (broadcast) lookup, so the fact tables are
-    scanned once.
+    Every market row appears, also one without customers.
     """
     matched = customer_loans(market_customers(markets, customers), loans)
     grain = MARKET_COLUMNS
@@ -226,8 +212,7 @@ def market_presence(
         matched = loan_year_indicators(matched, indicators)
         grain = MARKET_GRAIN
     facts = ["customer_id", "loan_id", "loan_amount", "application_date", "disbursement_date", status_col]
-    rows = matched.select(*grain, *facts, F.lit(1).alias("_real"))
-    return _presence_aggregate(rows.unionByName(_market_sentinels(markets, rows)), grain, status_col)
+    return _presence_aggregate(markets, matched.select(*grain, *facts), grain, status_col)
 
 
 def market_penetration(

@@ -12,6 +12,7 @@ and its retries; receipts of loans that do not exist never reach the fold.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,8 @@ PAYMENT_FACTS = [
     "payment_method",
     "payment_status",
 ]
+# Parts into which the payments of one loan are dealt until those of unknown loans are gone.
+LOAN_PARTS = 16
 
 
 def distinct_payments(payments: DataFrame, cols: list[str] | None = None) -> DataFrame:
@@ -58,20 +61,24 @@ def serviceable_book(loans: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def schedule_from_terms(
-    loans: DataFrame, term: Column, as_of: dt.date = AS_OF, rules: ServicingRules = SERVICING_RULES
+    loans: DataFrame, term: Column, as_of: dt.date = AS_OF, rules: ServicingRules = SERVICING_RULES, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Instalments due by ``as_of`` for loans with ``loan_id`` and ``disbursement_date`` and a ``term`` in months."""
+    """Instalments due by ``as_of`` for loans with ``loan_id`` and ``disbursement_date`` and a ``term`` in months.
+
+    ``keep`` names columns of the loan to carry along.
+    """
     step = rules.days_per_instalment
     due = F.least(F.floor(F.datediff(F.lit(as_of), F.col("disbursement_date")) / F.lit(step)), term).cast("int")
     return (
         loans.where(term.isNotNull())
         .withColumn("_due", due)
         .where(F.col("_due") >= 1)
-        .select("loan_id", "disbursement_date", F.explode(F.sequence(F.lit(1), F.col("_due"))).alias("payment_sequence_number"))
+        .select("loan_id", "disbursement_date", *keep, F.explode(F.sequence(F.lit(1), F.col("_due"))).alias("payment_sequence_number"))
         .select(
             "loan_id",
             "payment_sequence_number",
             F.date_add("disbursement_date", F.col("payment_sequence_number") * F.lit(step)).alias("due_date"),
+            *keep,
         )
     )
 
@@ -101,11 +108,13 @@ def _ledger_fold(loans: DataFrame, payments: DataFrame, paid_off: float) -> Data
     below ``paid_off``.
     """
     book = once_per_key(
-        loans.select("loan_id", "loan_amount", "base_interest_rate", "current_loan_status"), "loan_id"
+        loans.select("loan_id", "loan_amount", "base_interest_rate", "current_loan_status"), "loan_id", by="loan_id"
     ).where(F.col("loan_amount") > 0)
-    feed = distinct_payments(
-        payments, ["payment_id", "loan_id", "payment_sequence_number", "payment_date", "payment_amount", "payment_status"]
-    )
+    # Receipts without a loan share one loan_id, so payments meet the book dealt into parts.
+    part = F.pmod("payment_id", F.lit(LOAN_PARTS)).cast("int")
+    facts = ["payment_id", "loan_id", "payment_sequence_number", "payment_date", "payment_amount", "payment_status"]
+    feed = payments.select(*facts, part.alias("_part")).repartition("loan_id", "_part").distinct()
+    known = book.select("loan_id", F.explode(F.sequence(F.lit(0), F.lit(LOAN_PARTS - 1))).alias("_part"))
     ordered = F.struct(
         F.col("payment_sequence_number").isNull().alias("seq_missing"),
         F.col("payment_sequence_number").alias("seq"),
@@ -115,7 +124,7 @@ def _ledger_fold(loans: DataFrame, payments: DataFrame, paid_off: float) -> Data
         F.col("payment_status").alias("status"),
     )
     per_loan = (
-        feed.join(book.select("loan_id"), "loan_id", "left_semi")
+        feed.join(known, ["loan_id", "_part"], "left_semi")
         .groupBy("loan_id")
         .agg(F.sort_array(F.collect_list(ordered)).alias("_payments"))
     )
@@ -347,8 +356,8 @@ def missed_installments(
     loans: DataFrame, payments: DataFrame, as_of: dt.date = AS_OF, rules: ServicingRules = SERVICING_RULES
 ) -> DataFrame:
     """Each scheduled instalment reconciled with the payments made against it: paid, short or missed."""
-    schedule = installment_schedule(loans, as_of, rules)
-    emi = once_per_key(loans.select("loan_id", "emi_amount"), "loan_id")
+    book = serviceable_book(loans, ["course_duration_months", "emi_amount"])
+    schedule = schedule_from_terms(book, loan_term(F.col("course_duration_months")), as_of, rules, keep=["emi_amount"])
     feed = distinct_payments(payments, ["payment_id", "loan_id", "payment_sequence_number", "payment_amount", "payment_status"])
     ok = F.col("payment_status") == "Successful"
     per_instalment = feed.where(F.col("payment_sequence_number").isNotNull()).groupBy(
@@ -358,7 +367,7 @@ def missed_installments(
         F.count(F.lit(1)).alias("attempts"),
         F.count_if(ok).alias("_successful"),
     )
-    joined = schedule.join(per_instalment, ["loan_id", "payment_sequence_number"], "left").join(emi, "loan_id", "left")
+    joined = schedule.join(per_instalment, ["loan_id", "payment_sequence_number"], "left")
     paid = F.coalesce(F.col("_paid"), F.lit(0)).cast("decimal(25,2)")
     status = (
         F.when(F.coalesce(F.col("_successful"), F.lit(0)) == 0, "missed")

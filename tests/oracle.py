@@ -9,6 +9,10 @@ import os
 
 import duckdb
 
+# Money rounded to cents may differ by one cent where a double sits on a half cent:
+# Spark rounds the value's exact decimal form, DuckDB its product by 100.
+CENT = 0.0100001
+
 LENDING_TABLES = ("markets", "indicators", "institutions", "customers", "loans", "payments")
 
 
@@ -72,8 +76,11 @@ def duck_rows(con, sql, columns):
     return [tuple(_norm(r[i]) for i in index) for r in rows]
 
 
-def assert_same_rows(spark_df, con, sql, columns=None, rel=1e-9, ordered=False, abs_tol=1e-6):
-    """Assert the Spark frame and the SQL return the same multiset of rows (or sequence when ``ordered``)."""
+def assert_same_rows(spark_df, con, sql, columns=None, rel=1e-9, ordered=False, abs_tol=1e-6, cents=None):
+    """Assert the Spark frame and the SQL return the same multiset of rows (or sequence when ``ordered``).
+
+    Columns whose name the pattern ``cents`` finds may differ by one cent.
+    """
     columns, left = spark_rows(spark_df, columns)
     right = duck_rows(con, sql, columns)
     assert len(left) == len(right), f"row counts differ: spark {len(left)} vs sql {len(right)}"
@@ -81,4 +88,5 @@ def assert_same_rows(spark_df, con, sql, columns=None, rel=1e-9, ordered=False,
         left, right = sorted(left, key=_sort_key), sorted(right, key=_sort_key)
     for i, (a, b) in enumerate(zip(left, right)):
         for c, x, y in zip(columns, a, b):
-            assert _close(x, y, rel, abs_tol), f"row {i} column {c}: spark {x!r} vs sql {y!r}\nspark {a}\nsql   {b}"
+            allowed = CENT if cents and cents.search(c) else abs_tol
+            assert _close(x, y, rel, allowed), f"row {i} column {c}: spark {x!r} vs sql {y!r}\nspark {a}\nsql   {b}"

@@ -1,5 +1,7 @@
 """Every job with reference SQL returns the same rows as DuckDB running that SQL on the same files."""
 
+import re
+
 import pytest
 
 from lendspark.plans import portfolio, portfolio_sql, quality, quality_sql
@@ -57,9 +59,7 @@ CASES = [
     (servicing.never_paid_defaults, servicing_sql.NEVER_PAID_DEFAULTS_SQL),
 ]
 
-# Money rounded to cents may differ by one cent where a double sits on a half cent:
-# Spark rounds the value's exact decimal form, DuckDB its product by 100.
-CENT = 0.0100001
+MONEY = re.compile(r"amount|principal|interest_paid|emi|exposure|recovery|value|paid$")
 
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.001"])
@@ -70,4 +70,4 @@ def test_job_matches_reference_sql(spark, scale, job, sql):
     df = job(spark, root)
     columns = con.sql(sql).columns
     assert df.columns == columns
-    assert_same_rows(df, con, sql, columns, rel=1e-9, abs_tol=CENT)
+    assert_same_rows(df, con, sql, columns, cents=MONEY)

@@ -1,9 +1,8 @@
-"""Benchmark passages in training texts, found by spaced seeds that tolerate replaced words."""
+"""Benchmark passages in training texts, found by short runs of equal words that no overlap lacks."""
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,97 +11,125 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendspark.llm.batches import add_text_columns
-from lendspark.llm.words import Words, hash_words, mix
+from lendspark.llm.words import Words, hash_words, shingles
 
-# Word positions that each mask compares; the others may differ.
-MASKS = ("11101001011", "1101101011", "1011001110011")
 MIN_WORDS = 12
 MIN_SHARE = 0.8
 # Words of benchmark text that are held in memory at once; a larger benchmark is searched for in several blocks.
 BLOCK_WORDS = 2_000_000
 _BITS = 22
+# Seeds and words that are compared in one step.
+_AT_ONCE = 1 << 20
 
 LEAKS = "array<struct<item_id: bigint, word: int, n_words: int, matched: int>>"
 
 
-def masked_hashes(hashes: np.ndarray, mask: str) -> np.ndarray:
-    """One hash per position from the words that the mask selects there."""
-    n = max(0, len(hashes) - len(mask) + 1)
-    out = np.zeros(n, np.uint64)
-    for k, bit in enumerate(mask):
-        if bit == "1":
-            out += hashes[k : k + n] * np.uint64(2 * 0x9E3779B97F4A7C15 * (k + 1) + 1 & (1 << 64) - 1)
-    return mix(out)
+def seed_length(min_words: int, min_share: float) -> int:
+    """Equal words in a row that every overlap has somewhere.
+
+    ``d`` differences cut an overlap into ``d + 1`` pieces, and it needs more equal
+    words the more differences it has, so its longest piece can't be shorter.
+    """
+    ratio = min_share / max(1 - min_share, 1e-9)
+    return min(-(-max(min_words, int(ratio * d) + 1) // (d + 1)) for d in range(max(1, min_words)))
 
 
 @dataclass
 class SeedIndex:
-    """Seeds of a block of benchmark items.
+    """Seeds of a block of benchmark items, whose words stand one after the other in ``words``.
 
-    For each mask: sorted hashes, their item and position, and a bit table that
-    tells most other hashes apart without a search.
+    For each length of seeds: sorted hashes, their places in ``words``, and a bit
+    table that tells most other hashes apart without a search.
     """
 
-    items: list[tuple[int, np.ndarray]]
-    masks: dict[str, tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
+    ids: list[int]
+    words: np.ndarray
+    bounds: np.ndarray
+    seeds: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
-def build_index(items: Sequence[tuple[int, np.ndarray]], masks: Sequence[str] = MASKS) -> SeedIndex:
-    """Items shorter than the masks get a mask of their own length that selects every word."""
-    shortest = min(len(m) for m in masks)
-    use = {m: [k for k, (_, words) in enumerate(items) if len(words) >= max(shortest, len(m))] for m in masks}
-    for k, (_, words) in enumerate(items):
-        if 0 < len(words) < shortest:
-            use.setdefault("1" * len(words), []).append(k)
+def build_index(items: Sequence[tuple[int, np.ndarray]], length: int) -> SeedIndex:
+    """Seeds of ``length`` words; an item with fewer words is one seed."""
+    bounds = np.concatenate(([0], np.cumsum([len(words) for _, words in items]))).astype(np.int64)
+    found: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
+    for (_, words), start in zip(items, bounds.tolist()):
+        hashes = shingles(words, length)
+        found.setdefault(min(length, len(words)), []).append((hashes, start + np.arange(len(hashes))))
     tables = {}
-    for mask, members in use.items():
-        if not members:
-            continue
-        parts = [masked_hashes(items[k][1], mask) for k in members]
-        seeds = np.concatenate(parts)
-        owner = np.repeat(np.array(members), [len(p) for p in parts])
-        place = np.concatenate([np.arange(len(p)) for p in parts])
-        order = np.argsort(seeds, kind="stable")
+    for size, parts in found.items():
+        hashes, places = (np.concatenate(x) for x in zip(*parts))
+        order = np.argsort(hashes, kind="stable")
         bits = np.zeros(1 << _BITS, bool)
-        bits[seeds >> np.uint64(64 - _BITS)] = True
-        tables[mask] = (seeds[order], owner[order], place[order], bits)
-    return SeedIndex(list(items), tables)
+        bits[hashes >> np.uint64(64 - _BITS)] = True
+        tables[size] = (hashes[order], places[order], bits)
+    return SeedIndex([k for k, _ in items], np.concatenate([np.empty(0, np.uint64), *(w for _, w in items)]), bounds, tables)
 
 
-def best_overlap(same: np.ndarray, min_share: float) -> tuple[int, int, int]:
-    """(start, length, matches) of the run of aligned words that gains most.
+def best_overlap(same: np.ndarray, min_words: int, min_share: float) -> tuple[int, int, int] | None:
+    """(start, length, matches) of the best run with ``min_words`` matches and a share of matches above ``min_share``, if any.
 
-    A match gains ``1 - min_share`` and a difference costs ``min_share``, so any run
-    with a positive sum has a share of matches above ``min_share``.
+    A match gains ``1 - min_share`` and a difference costs ``min_share``, so the runs
+    with a positive sum are those with such a share; the best gains most.
     """
-    sums = np.concatenate(([0.0], np.cumsum(np.where(same, 1 - min_share, -min_share))))
-    gain = sums - np.minimum.accumulate(sums)
+    matches = np.concatenate(([0], np.cumsum(same)))
+    sums = matches - min_share * np.arange(len(matches))
+    # The last start that leaves enough matches before each end.
+    last = np.searchsorted(matches, matches - min_words, "right") - 1
+    gain = np.where(last >= 0, sums - np.minimum.accumulate(sums)[last], 0)
     end = int(gain.argmax())
-    start = int(sums[: end + 1].argmin())
-    return start, end - start, int(same[start:end].sum())
+    if gain[end] < 1e-9:
+        return None
+    start = int(sums[: last[end] + 1].argmin())
+    return start, end - start, int(matches[end] - matches[start])
+
+
+def _blocks(sizes: np.ndarray, limit: int = _AT_ONCE) -> Iterator[slice]:
+    """Ranges whose sizes add up to at most ``limit``, or of one larger element."""
+    ends, start = np.cumsum(sizes), 0
+    while start < len(sizes):
+        end = max(start + 1, int(np.searchsorted(ends, ends[start] - sizes[start] + limit, "right")))
+        yield slice(start, end)
+        start = end
+
+
+def _alignments(words: Words, index: SeedIndex, min_words: int) -> set[tuple[int, int, int]]:
+    """(row, item, position of the item's first word) where a seed and enough other words agree."""
+    found = set()
+    lengths = np.diff(index.bounds)
+    for size, (seeds, places, bits) in index.seeds.items():
+        hashes = shingles(words.hashes, size)
+        at = np.flatnonzero(bits[hashes >> np.uint64(64 - _BITS)])
+        first, last = np.searchsorted(seeds, hashes[at], "left"), np.searchsorted(seeds, hashes[at], "right")
+        hit = last > first
+        at, first, number = at[hit], first[hit], (last - first)[hit]
+        for part in _blocks(number):
+            n = number[part]
+            place = places[np.repeat(first[part] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+            position = np.repeat(at[part], n)
+            item = np.searchsorted(index.bounds, place, "right") - 1
+            row = np.searchsorted(words.bounds, position, "right") - 1
+            row, item, shift = np.unique(np.stack([row, item, position - place + index.bounds[item]]), axis=1)
+            a, b = np.maximum(words.bounds[row], shift), np.minimum(words.bounds[row + 1], shift + lengths[item])
+            for some in _blocks(b - a):
+                n = (b - a)[some]
+                starts = np.cumsum(n) - n
+                here = np.repeat(a[some] - starts, n) + np.arange(n.sum())
+                same = words.hashes[here] == index.words[here + np.repeat((index.bounds[item] - shift)[some], n)]
+                enough = np.add.reduceat(same, starts, dtype=np.int64) >= np.minimum(min_words, lengths[item[some]])
+                found.update(zip(*(x[some][enough].tolist() for x in (row, item, shift))))
+    return found
 
 
 def _leaks(words: Words, index: SeedIndex, min_words: int, min_share: float) -> list[list[dict]]:
     """Verified overlaps of each row."""
-    diagonals = defaultdict(set)
-    for mask, (seeds, owner, place, bits) in index.masks.items():
-        hashes = masked_hashes(words.hashes, mask)
-        at = np.flatnonzero(bits[hashes >> np.uint64(64 - _BITS)])
-        first, last = np.searchsorted(seeds, hashes[at], "left"), np.searchsorted(seeds, hashes[at], "right")
-        hit = last > first
-        rows = np.searchsorted(words.bounds, at[hit], "right") - 1
-        for position, row, a, b in zip(at[hit].tolist(), rows.tolist(), first[hit].tolist(), last[hit].tolist()):
-            for k in range(a, b):
-                diagonals[row, int(owner[k])].add(position - int(place[k]))
     found: list[list[dict]] = [[] for _ in range(len(words.bounds) - 1)]
-    for (row, k), shifts in diagonals.items():
-        item_id, item = index.items[k]
+    for row, k, shift in sorted(_alignments(words, index, min_words)):
+        item = index.words[index.bounds[k] : index.bounds[k + 1]]
         low, high = int(words.bounds[row]), int(words.bounds[row + 1])
-        for shift in sorted(shifts):
-            a, b = max(low, shift), min(high, shift + len(item))
-            start, n, matched = best_overlap(words.hashes[a:b] == item[a - shift : b - shift], min_share)
-            if matched >= min(min_words, len(item)):
-                found[row].append({"item_id": item_id, "word": a + start - low, "n_words": n, "matched": matched})
+        a, b = max(low, shift), min(high, shift + len(item))
+        if best := best_overlap(words.hashes[a:b] == item[a - shift : b - shift], min(min_words, len(item)), min_share):
+            start, n, matched = best
+            found[row].append({"item_id": index.ids[k], "word": a + start - low, "n_words": n, "matched": matched})
     return [sorted(leaks, key=lambda x: (x["word"], x["item_id"])) for leaks in found]
 
 
@@ -139,7 +166,7 @@ def find_leaks(
     for block in range(blocks):
         part = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         rows = add_text_columns(part, "text", "words array<bigint>", hashes, keep=["item_id"]).collect()
-        index = build_index([(r["item_id"], np.array(r["words"], np.int64).view(np.uint64)) for r in rows if r["words"]])
+        index = build_index([(r["item_id"], np.array(r["words"], np.int64).view(np.uint64)) for r in rows if r["words"]], seed_length(min_words, min_share))
         shared = docs.sparkSession.sparkContext.broadcast(index)
 
         def compute(texts: pa.Array, shared=shared) -> list[pa.Array]:

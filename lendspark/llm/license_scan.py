@@ -70,9 +70,9 @@ def normal_words(text: bytes) -> bytes:
 def find_notice(words: bytes, notice: Notice) -> Iterator[tuple[int, int, int]]:
     """(start, end, edits) of each place of the notice in normalised words.
 
-    Each exact seed points at one place. If the phrase stands there unchanged, it
-    is a match with no edits; if not, the pattern looks for it in a window
-    that is wider by the tolerated edits.
+    Each exact seed points at one place. If the phrase stands there as whole
+    words, it is a match with no edits; if not, as in a plural, the pattern looks
+    for it in a window that is wider by the tolerated edits.
     """
     phrase, slack = notice.phrase.encode(), notice.errors
     exact, near = set(), {}
@@ -81,11 +81,12 @@ def find_notice(words: bytes, notice: Notice) -> Iterator[tuple[int, int, int]]:
         while at >= 0:
             start = at - offset
             end = start + len(phrase)
-            if start >= 0 and words.startswith(phrase, start):
-                if words[start - 1 : start] in (b"", b" ") and words[end : end + 1] in (b"", b" "):
-                    exact.add(start)
+            unchanged = start >= 0 and words.startswith(phrase, start)
+            if unchanged and words[max(0, start - 1) : start] in (b"", b" ") and words[end : end + 1] in (b"", b" "):
+                exact.add(start)
             elif slack:
-                low, high = max(0, start - slack), min(len(words), end + slack)
+                # One character more on each side: a search finds no inserted letter right where it begins.
+                low, high = max(0, start - slack - 1), min(len(words), end + slack + 1)
                 if found := notice.pattern.search(words, low, high):
                     # A window border isn't a word border.
                     if words[found.start() - 1 : found.start()] in (b"", b" ") and words[found.end() : found.end() + 1] in (b"", b" "):

@@ -36,6 +36,10 @@ CLOSES = {
     "p": frozenset(["p"]), "li": frozenset(["li"]), "dt": frozenset(["dt", "dd"]), "dd": frozenset(["dt", "dd"]),
     "tr": frozenset(["tr", "td", "th"]), "td": frozenset(["td", "th"]), "th": frozenset(["td", "th"]), "option": frozenset(["option"]),
 }
+# Elements that are menus as a whole if they consist of links for the most part.
+LISTS = frozenset("ul ol dl table".split())
+# Share of linked characters from which a part outside the best elements isn't taken.
+LINKED = 0.5
 # White space in HTML: other spaces, such as the no-break space, are text.
 _BLANK = re.compile(r"[ \t\n\r\f]+")
 _NAME = re.compile(r"[a-z]+")
@@ -162,24 +166,49 @@ def link_density(element: Element) -> float:
     return element.linked / element.length if element.length else 0.0
 
 
+def ancestors(element: Element) -> list[Element]:
+    """All elements that hold this one, from the page down, and itself."""
+    found = [element]
+    while found[-1].parent is not None:
+        found.append(found[-1].parent)
+    return found[::-1]
+
+
 def main_elements(root: Element) -> list[Element | tuple[str, int]]:
-    """The best container and those of its siblings that read like it."""
+    """The article's elements and texts, in page order.
+
+    Where a page marks articles itself, they are taken whole, with what else stands
+    in the smallest container of all of them. Otherwise the element with the
+    most points is taken whole, with what else stands on the page. Of the rest,
+    only what consists of links for the most part is left out.
+    """
     elements = score_tree(root)
-    # Where a page marks articles itself, one of those is the container.
-    articles = [e for e in elements if e.tag in ("article", "main") and e.length]
-    best = max(articles or elements, key=lambda e: e.points * (1 - link_density(e)))
-    if articles:
-        return [best]
-    if best.parent is None:
-        return [part for part in best.parts if not isinstance(part, Element) or link_density(part) < 0.5]
-    kept = []
-    for part in best.parent.parts:
-        if part is best:
-            kept.append(part)
-        elif isinstance(part, Element):
-            alike = part.points >= 0.2 * best.points or part.tag[0] == "h" or part.tag in ("p", "pre", "blockquote", "ul", "ol", "table", "figure")
-            if alike and link_density(part) < 0.3:
+    marked = [e for e in elements if e.tag in ("article", "main") and e.length]
+    marked = [e for e in marked if link_density(e) < LINKED] or marked
+    best = max(marked or elements, key=lambda e: e.points * (1 - link_density(e)))
+    whole = [e for e in marked if e.tag == "article"] or [best]
+    paths = [ancestors(e) for e in marked or [root]]
+    container = [level[0] for level in zip(*paths) if all(e is level[0] for e in level)][-1]
+    if container in whole and container is not root:
+        return [container]
+    opened = {id(e) for w in whole for e in ancestors(w)[:-1]} | {id(container)}
+    taken = {id(e) for e in whole} - {id(container)}
+    kept, stack = [], [container]
+    while stack:
+        part = stack.pop()
+        if not isinstance(part, Element):
+            text, linked = part
+            if best is root or linked < LINKED * len(text):
                 kept.append(part)
+        elif id(part) in taken:
+            kept.append(part)
+        elif id(part) in opened:
+            stack.extend(reversed(part.parts))
+        elif link_density(part) < LINKED:
+            kept.append(part)
+        elif part.tag not in LISTS:
+            # A menu may share its element with a part of the article.
+            stack.extend(reversed(part.parts))
     return kept
 
 

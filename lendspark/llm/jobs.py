@@ -12,6 +12,7 @@ from lendspark.llm.language_id import identify_languages, learn_profiles
 from lendspark.llm.license_scan import scan_licenses
 from lendspark.llm.minhash_dedup import dedup_texts
 from lendspark.llm.mixing import mix_sources
+from lendspark.llm.secret_scan import LISTED, scan_secrets
 from lendspark.llm.sharding import shard_by_bytes
 from lendspark.llm.toxicity import learn_tagger, score_toxicity
 from lendspark.llm.url_rules import judge_urls
@@ -91,3 +92,18 @@ def duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Components of documents that share four fifths of their two-word shingles."""
     return dedup_texts(_table(spark, root, "documents"), shingle_words=2)
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in each document: how many of each listed kind, and the places of all."""
+    found = scan_secrets(_table(spark, root, "documents").select("doc_id", "text"))
+    kinds = [rule.kind for rule in LISTED]
+
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of(*kinds: str) -> Column:
+        return F.filter("secrets", lambda s: s["kind"].isin(*kinds))
+
+    counts = [F.size(of(k)).cast("bigint").alias(f"n_{k}") for k in kinds]
+    return found.select("doc_id", *counts, F.sha2(places(of(*kinds)), 256).alias("base_sha256"), places(F.col("secrets")).alias("spans"))

@@ -43,7 +43,7 @@ def _byte_tables(separators: bytes | None) -> tuple[np.ndarray, np.ndarray]:
     return word, fold
 
 
-_TABLES = {"spaced": _byte_tables(SPACES), "alphanumeric": _byte_tables(None)}
+_TABLES = {"spaced": _byte_tables(SPACES), "alphanumeric": _byte_tables(None), "cased": (_byte_tables(SPACES)[0], np.arange(256, dtype=np.uint8))}
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -98,7 +98,7 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int
 
 
 def hash_words(texts: pa.Array, kind: str = "spaced") -> Words:
-    """Words of each row, A-Z lower-cased: ``spaced`` ones between white space, or ``alphanumeric`` ones."""
+    """Words of each row, A-Z lower-cased: ``spaced`` ones between white space, or ``alphanumeric`` ones. ``cased`` are ``spaced`` ones as they stand."""
     rows, data = _bytes_of(texts)
     is_word, fold = _TABLES[kind]
     n = len(data)

@@ -113,7 +113,6 @@ def score_defaults(model: PipelineModel, loans: DataFrame) -> DataFrame:
 def default_risk_model(loans: DataFrame, customers: DataFrame, model_path: str, seed: int = SEED) -> DataFrame:
     """Train on the non-test finished loans, save the model at ``model_path``, and score the test loans."""
     data = labelled_split(application_features(loans, customers), seed)
-    model = train_default_model(data.where(~F.col("is_test")))
-    model.write().overwrite().save(model_path)
-    test = data.where(F.col("is_test"))
-    return score_defaults(model, test).select("loan_id", "label", "default_probability")
+    train_default_model(data.where(~F.col("is_test"))).write().overwrite().save(model_path)
+    # The saved model, as a freshly fitted one holds its training session and can't always be sent to the executors.
+    return score_defaults(PipelineModel.load(model_path), data.where(F.col("is_test"))).select("loan_id", "label", "default_probability")

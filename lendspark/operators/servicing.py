@@ -4,9 +4,8 @@ Payments are de-duplicated per ``payment_id`` first (the re-sent copies are
 identical), then pre-aggregated to the grain of the report before they meet the
 loan book, so the unallocated receipts account (a tenth of the feed on one
 ``loan_id``) is one partial row per task when it crosses a shuffle. Where a
-loan's payments must be read in order (the ledger), the fold runs inside the
-JVM over one loan's sorted payments, whose number is bounded by the loan term
-and its retries; receipts of loans that do not exist never reach the fold.
+loan's payments must be read in order (the ledger), a window sorts them per
+loan; receipts of loans that do not exist never reach it.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendspark.functions.bands import lookup
@@ -98,90 +97,49 @@ def installment_schedule(
 
 # ---------------------------------------------------------------- ledger
 
-def _ledger_fold(loans: DataFrame, payments: DataFrame, paid_off: float) -> DataFrame:
-    """One row per loan with ``loan_amount > 0``: its ledger rows in order and the running totals.
+def _ledger_book(loans: DataFrame) -> DataFrame:
+    """Loans with an amount, once per id."""
+    facts = ["loan_id", "loan_amount", "base_interest_rate", "current_loan_status"]
+    return once_per_key(loans.select(*facts), "loan_id", by="loan_id").where(F.col("loan_amount") > 0)
 
-    Payments are ordered by sequence (NULL last), date and id. The fold keeps
-    an unrounded balance: a Successful payment books interest = balance × r and
-    principal = least(amount - interest, balance); any other status books
-    zeros. The fold stops after the first row that leaves the balance at or
-    below ``paid_off``.
+
+def _ledger_rows(book: DataFrame, payments: DataFrame, paid_off: float) -> DataFrame:
+    """Payments of the loans in ``book`` with their interest, principal and the balance after them, none rounded.
+
+    Payments are ordered by sequence (NULL last), date and id. A Successful one
+    books interest = balance x r and principal = least(amount - interest, balance);
+    any other status books zeros. So after ``n`` successful payments the balance is
+    ``(loan amount - sum of amount_k / (1 + r)^k) x (1 + r)^n``: a running sum in one
+    window per loan instead of a walk from payment to payment. Payments after the first
+    one that leaves the balance at or below ``paid_off`` are left out.
     """
-    book = once_per_key(
-        loans.select("loan_id", "loan_amount", "base_interest_rate", "current_loan_status"), "loan_id", by="loan_id"
-    ).where(F.col("loan_amount") > 0)
     # Receipts without a loan share one loan_id, so payments meet the book dealt into parts.
     part = F.pmod("payment_id", F.lit(LOAN_PARTS)).cast("int")
     facts = ["payment_id", "loan_id", "payment_sequence_number", "payment_date", "payment_amount", "payment_status"]
     feed = payments.select(*facts, part.alias("_part")).repartition("loan_id", "_part").distinct()
-    known = book.select("loan_id", F.explode(F.sequence(F.lit(0), F.lit(LOAN_PARTS - 1))).alias("_part"))
-    ordered = F.struct(
-        F.col("payment_sequence_number").isNull().alias("seq_missing"),
-        F.col("payment_sequence_number").alias("seq"),
-        F.col("payment_date").alias("date"),
-        F.col("payment_id").alias("id"),
-        F.col("payment_amount").alias("amount"),
-        F.col("payment_status").alias("status"),
-    )
-    per_loan = (
-        feed.join(known, ["loan_id", "_part"], "left_semi")
-        .groupBy("loan_id")
-        .agg(F.sort_array(F.collect_list(ordered)).alias("_payments"))
+    rate = F.col("base_interest_rate").cast("double") / F.lit(1200.0)
+    known = book.select(
+        "loan_id", F.col("loan_amount").cast("double").alias("_lent"), rate.alias("_r"),
+        F.explode(F.sequence(F.lit(0), F.lit(LOAN_PARTS - 1))).alias("_part"),
     )
-    joined = book.join(per_loan, "loan_id", "left")
-    r = F.col("base_interest_rate").cast("double") / F.lit(1200.0)
-    start = F.struct(
-        F.col("loan_amount").cast("double").alias("balance"),
-        F.lit(False).alias("done"),
-        F.lit(0).cast("bigint").alias("applied"),
-        F.lit(0.0).alias("interest_paid"),
-        F.array().cast("array<double>").alias("principals"),
-        F.array().cast("array<double>").alias("balances"),
+    in_order = Window.partitionBy("loan_id").orderBy(F.asc_nulls_last("payment_sequence_number"), "payment_date", "payment_id")
+    so_far, earlier = in_order.rowsBetween(Window.unboundedPreceding, 0), in_order.rowsBetween(Window.unboundedPreceding, -1)
+    ok, amount = F.coalesce(F.col("payment_status") == "Successful", F.lit(False)), F.col("payment_amount").cast("double")
+    growth = F.pow(1 + F.coalesce("_r", F.lit(0.0)), F.col("_n"))
+    # Without an amount or a rate, a successful payment counts as all that is owed.
+    settles = ok & (amount.isNull() | F.col("_r").isNull())
+    balance = F.when(settles, 0.0).otherwise((F.col("_lent") - F.coalesce("_paid", F.lit(0.0))) * growth)
+    rows = (
+        feed.join(known, ["loan_id", "_part"])
+        .withColumn("_n", F.count_if(ok).over(so_far))
+        .withColumn("_paid", F.sum(F.when(ok, amount / growth)).over(so_far))
+        .withColumn("_balance", balance)
+        .withColumns({"_before": F.coalesce(F.lag("_balance").over(in_order), "_lent"), "_least": F.min("_balance").over(earlier)})
+        .where(F.col("_least").isNull() | (F.col("_least") > paid_off))
+        .withColumn("interest", F.when(ok, F.col("_before") * F.col("_r")).otherwise(0.0))
+        .withColumn("principal", F.when(ok, F.least(amount - F.col("interest"), F.col("_before"))).otherwise(0.0))
     )
-
-    def step(acc: Column, p: Column) -> Column:
-        ok = p["status"] == F.lit("Successful")
-        interest = F.when(ok, acc["balance"] * r).otherwise(F.lit(0.0))
-        principal = F.when(ok, F.least(p["amount"].cast("double") - interest, acc["balance"])).otherwise(F.lit(0.0))
-        balance = acc["balance"] - principal
-        advanced = F.struct(
-            balance.alias("balance"),
-            (balance <= F.lit(paid_off)).alias("done"),
-            (acc["applied"] + F.when(ok, F.lit(1)).otherwise(F.lit(0))).cast("bigint").alias("applied"),
-            (acc["interest_paid"] + F.round(interest, 2)).alias("interest_paid"),
-            F.array_append(acc["principals"], principal).alias("principals"),
-            F.array_append(acc["balances"], balance).alias("balances"),
-        )
-        return F.when(acc["done"], acc).otherwise(advanced)
-
-    payments_in_order = F.coalesce(F.col("_payments"), F.array().cast(per_loan.schema["_payments"].dataType))
-
-    def finish(acc: Column) -> Column:
-        """Ledger rows from the final state: the kept payments zipped with their principals and balances."""
-
-        def ledger_row(p: Column, i: Column) -> Column:
-            before = F.when(i == 0, F.col("loan_amount").cast("double")).otherwise(F.get(acc["balances"], i - 1))
-            ok = p["status"] == F.lit("Successful")
-            return F.struct(
-                p["id"].alias("payment_id"),
-                p["seq"].alias("payment_sequence_number"),
-                p["date"].alias("payment_date"),
-                p["amount"].alias("payment_amount"),
-                p["status"].alias("payment_status"),
-                F.when(ok, before * r).otherwise(F.lit(0.0)).alias("interest"),
-                F.get(acc["principals"], i).alias("principal"),
-                F.get(acc["balances"], i).alias("balance"),
-            )
-
-        kept = F.slice(payments_in_order, 1, F.size(acc["balances"]))
-        return F.struct(
-            acc["applied"].alias("applied"),
-            acc["interest_paid"].alias("interest_paid"),
-            F.transform(kept, ledger_row).alias("rows"),
-        )
-
-    ledger = F.aggregate(payments_in_order, start, step, finish)
-    return joined.select("loan_id", "loan_amount", "current_loan_status", ledger.alias("_ledger"))
+    return rows.select(*facts, "interest", "principal", (F.col("_before") - F.col("principal")).alias("balance"), "_n")
 
 
 def amortization_ledger(
@@ -191,9 +149,7 @@ def amortization_ledger(
 
     Amounts are rounded to 2 places on output; the carried balance is not.
     """
-    folded = _ledger_fold(loans, payments, rules.paid_off_balance)
-    rows = folded.select("loan_id", F.inline(F.col("_ledger.rows")))
-    return rows.select(
+    return _ledger_rows(_ledger_book(loans), payments, rules.paid_off_balance).select(
         "payment_id",
         "loan_id",
         "payment_sequence_number",
@@ -206,24 +162,25 @@ def amortization_ledger(
 
 
 def loan_balances(loans: DataFrame, payments: DataFrame, rules: ServicingRules = SERVICING_RULES) -> DataFrame:
-    """Outstanding principal, applied payments and interest paid per serviceable loan, from the ledger fold.
+    """Outstanding principal, applied payments and interest paid per serviceable loan, from its ledger.
 
-    The summary is read off the fold's final state, so the ledger rows are
-    never materialised for it.
+    The ledger's rows are summed where its window left them, so they aren't shuffled again.
     """
-    folded = _ledger_fold(loans, payments, rules.paid_off_balance).where(
-        F.col("current_loan_status").isin(*SERVICEABLE_STATUSES)
+    book = _ledger_book(loans).where(F.col("current_loan_status").isin(*SERVICEABLE_STATUSES))
+    order = F.struct(F.col("payment_sequence_number").isNull(), "payment_sequence_number", "payment_date", "payment_id")
+    per_loan = _ledger_rows(book, payments, rules.paid_off_balance).groupBy("loan_id").agg(
+        F.round(F.max_by("balance", order), 2).alias("_left"),
+        F.max("_n").alias("_applied"),
+        F.sum(F.round("interest", 2)).alias("_interest"),
     )
-    rows = F.col("_ledger.rows")
-    outstanding = F.when(F.size(rows) > 0, F.round(F.element_at(rows, -1)["balance"], 2)).otherwise(
-        F.col("loan_amount").cast("double")
-    )
-    return folded.select(
+    outstanding = F.coalesce("_left", F.col("loan_amount").cast("double"))
+    return book.join(per_loan, "loan_id", "left").select(
         "loan_id",
         outstanding.alias("outstanding_principal"),
-        F.col("_ledger.applied").alias("applied_payments"),
-        F.col("_ledger.interest_paid").alias("interest_paid"),
-    ).withColumn("paid_off", F.col("outstanding_principal") <= F.lit(rules.paid_off_balance))
+        F.coalesce("_applied", F.lit(0)).cast("bigint").alias("applied_payments"),
+        F.coalesce("_interest", F.lit(0.0)).alias("interest_paid"),
+        (outstanding <= F.lit(rules.paid_off_balance)).alias("paid_off"),
+    )
 
 
 # ---------------------------------------------------------------- payment facts

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def once_per_key(df: DataFrame, *keys: str, by: str | None = None) -> DataFrame:
@@ -22,3 +25,12 @@ def once_per_key(df: DataFrame, *keys: str, by: str | None = None) -> DataFrame:
     if missing:
         raise ValueError(f"key columns {missing} are not in the projection {df.columns}")
     return (df.repartition(by) if by else df).distinct()
+
+
+def row_fingerprint(columns: Sequence[str]) -> Column:
+    """128 bits that stand for a whole row: rows are equal, nulls included, if and practically only if these are.
+
+    Hashes pass over nulls, so which columns are null is hashed as well.
+    """
+    nulls = F.concat(*(F.when(F.col(c).isNull(), "1").otherwise("0") for c in columns))
+    return F.struct(*(F.xxhash64(F.lit(seed), nulls, *columns).alias(f"h{seed}") for seed in (1, 2)))

@@ -7,26 +7,26 @@ loans and yearly indicators) → ``prioritize_markets`` (pure projections) →
 Plan shape. ``markets`` and ``indicators`` are hand-kept lookups of tens of
 rows, so both are broadcast into the fact joins; the skewed ``Others`` city of
 the customer table never moves in a shuffle. The customer-loan join shuffles on
-``customer_id`` and the market aggregation runs in three steps that all reuse
-that partitioning — per (market row, customer, loan), per (market row,
-customer), then per market row with a map-side partial aggregate — so the only
+``customer_id`` and the market aggregation runs in two steps that reuse that
+partitioning — per (market row, customer), then per market row with a map-side
+partial aggregate — so the only
 other exchange carries a handful of partial rows per task. Markets without any
 customer are added back from the broadcast lookup with an anti join on city.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from decimal import Decimal
 from functools import reduce
 from operator import and_
 
-from decimal import Decimal
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendspark.functions.bands import first_match
 from lendspark.functions.keys import once_per_key
-from lendspark.rules import CITY_ALIASES, COMPLEXITY, FUNDING, MARKET_RULES, NO_FUNDING, TIMELINE, MarketRules
+from lendspark.rules import BUDGET_SHARES, CITY_ALIASES, COMPLEXITY, EXPANSION_BUDGET, FUNDING, MARKET_RULES, NO_FUNDING, TIMELINE, MarketRules
 
 MARKET_COLUMNS = [
     "state",
@@ -118,12 +118,17 @@ def _loan_facts(loans: DataFrame) -> DataFrame:
     return once_per_key(loans.select(*cols), "loan_id", by="customer_id")
 
 
-def market_customers(markets: DataFrame, customers: DataFrame) -> DataFrame:
+def market_customers(markets: DataFrame, customers: DataFrame, placed: DataFrame | None = None) -> DataFrame:
     """Customers of each market, matched on ``city = current_city`` exactly, state ignored.
 
-    Inner join with the lookup broadcast; markets without customers are added
-    back by the aggregation, so no market row is lost.
+    With ``placed``, a result of ``assign_markets``, customers belong to the state and
+    city named there instead. Inner join with the lookup broadcast; markets without
+    customers are added back by the aggregation, so no market row is lost.
     """
+    if placed is not None:
+        homes = placed.where(F.col("market_city").isNotNull()).select("customer_id", "market_city", F.col("state").alias("_market_state"))
+        same = (F.col("market_city") == F.col("city")) & (F.col("_market_state") == F.col("state"))
+        return homes.join(F.broadcast(markets), same, "inner").drop("market_city", "_market_state")
     return _customer_cities(customers).join(
         F.broadcast(markets), F.col("current_city") == F.col("city"), "inner"
     ).drop("current_city")
@@ -138,11 +143,11 @@ def loan_year_indicators(df: DataFrame, indicators: DataFrame) -> DataFrame:
     """Economic indicators of the market state in the loan's disbursement year.
 
     No loan or no date gives NULL indicators, so a city splits into one group
-    per distinct indicator tuple its loans meet.
+    per distinct indicator tuple its loans meet. Repeated indicator rows count once.
     """
     ind = indicators.select(
         F.col("state").alias("_ind_state"), F.col("year").alias("_ind_year"), *INDICATOR_VALUES
-    )
+    ).distinct()
     cond = (F.col("state") == F.col("_ind_state")) & (F.year("disbursement_date") == F.col("_ind_year"))
     return df.join(F.broadcast(ind), cond, "left").drop("_ind_state", "_ind_year")
 
@@ -150,22 +155,20 @@ def loan_year_indicators(df: DataFrame, indicators: DataFrame) -> DataFrame:
 def _presence_aggregate(markets: DataFrame, joined: DataFrame, grain: list[str], status_col: str) -> DataFrame:
     """Presence figures over joined rows, and a row of zeros for each market without any.
 
-    Loans, then customers are counted where the join left them, partitioned by
-    ``customer_id``. Only one partial row per market and task is shuffled after that.
+    Rows are one per loan, or per customer without loans. Customers are counted where the
+    join left them, partitioned by ``customer_id``. Only one partial row per
+    market and task is shuffled after that.
     """
     days = F.datediff("disbursement_date", "application_date")
-    per_loan = joined.groupBy(*grain, "customer_id", "loan_id").agg(
+    per_customer = joined.groupBy(*grain, "customer_id").agg(
         F.count(F.lit(1)).alias("_rows"),
+        F.count("loan_id").alias("_loans"),
         F.count_if(F.col(status_col) == "Defaulted").alias("_defaulted"),
         F.sum("loan_amount").alias("_amount"),
         F.count("loan_amount").alias("_amount_n"),
         F.sum(days).alias("_days"),
         F.count(days).alias("_days_n"),
     )
-    per_customer = per_loan.groupBy(*grain, "customer_id").agg(
-        F.count("loan_id").alias("_loans"),
-        *(F.sum(c).alias(c) for c in ("_rows", "_defaulted", "_amount", "_amount_n", "_days", "_days_n")),
-    )
     per_market = per_customer.groupBy(*grain).agg(
         F.count("customer_id").alias("our_customers"),
         F.sum("_loans").alias("our_loans"),
@@ -173,7 +176,7 @@ def _presence_aggregate(markets: DataFrame, joined: DataFrame, grain: list[str],
         *(F.sum(c).alias(c) for c in ("_amount_n", "_rows", "_defaulted", "_days", "_days_n")),
     )
     # Markets without customers come from the lookup.
-    listed = markets.select(*(F.col(c).alias(f"_{c}") for c in MARKET_COLUMNS)).distinct()
+    listed = markets.select(*(F.col(c).alias(f"_{c}") for c in MARKET_COLUMNS))
     same = reduce(and_, (F.col(f"_{c}").eqNullSafe(F.col(c)) for c in MARKET_COLUMNS))
     kept = listed.join(per_market, same, "left")
     return kept.select(
@@ -197,6 +200,7 @@ def market_presence(
     loans: DataFrame,
     indicators: DataFrame | None = None,
     status_col: str = "current_loan_status",
+    placed: DataFrame | None = None,
 ) -> DataFrame:
     """Distinct customers and loans, portfolio value, mean loan, default rate and processing days.
 
@@ -204,9 +208,11 @@ def market_presence(
     each loan's disbursement year; without, one row per market row. The default
     rate is the percentage of joined rows (customers without loans included)
     whose ``status_col`` is ``Defaulted``, to 2 places; 0 for an empty market.
-    Every market row appears, also one without customers.
+    Every market row appears once, also one without customers. Repeated lookup rows
+    change nothing. ``placed`` says where customers belong, as in ``market_customers``.
     """
-    matched = customer_loans(market_customers(markets, customers), loans)
+    markets = markets.select(*MARKET_COLUMNS).distinct()
+    matched = customer_loans(market_customers(markets, customers, placed), loans)
     grain = MARKET_COLUMNS
     if indicators is not None:
         matched = loan_year_indicators(matched, indicators)
@@ -222,10 +228,17 @@ def market_penetration(
     indicators: DataFrame,
     rules: MarketRules = MARKET_RULES,
     status_col: str = "current_loan_status",
+    aliases: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Presence, performance and opportunity per eligible market and indicator tuple."""
+    """Presence, performance and opportunity per eligible market and indicator tuple.
+
+    With ``aliases`` (from a customer's city to a market city; may be empty) customers are
+    placed by ``assign_markets``: spellings that differ by case or outer white space
+    and aliases find their market. Without, only exact spellings do.
+    """
     eligible = eligible_markets(markets, rules)
-    present = market_presence(eligible, customers, loans, indicators, status_col)
+    placed = None if aliases is None else assign_markets(customers, markets, aliases)
+    present = market_presence(eligible, customers, loans, indicators, status_col, placed)
     return size_markets(present, rules).select(*MARKET_GRAIN, *PRESENCE_COLUMNS, *SIZING_COLUMNS)
 
 
@@ -446,9 +459,10 @@ def board_report(
     loans: DataFrame,
     indicators: DataFrame,
     rules: MarketRules = MARKET_RULES,
+    aliases: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """The board's expansion plan: at most four tier rows, best mean ROI first."""
-    prioritized = prioritize_markets(market_penetration(markets, customers, loans, indicators, rules), rules)
+    """The board's expansion plan: at most four tier rows, best mean ROI first; ``aliases`` as in ``market_penetration``."""
+    prioritized = prioritize_markets(market_penetration(markets, customers, loans, indicators, rules, aliases=aliases), rules)
     rollup = tier_rollup(viable_markets(prioritized, rules)).transform(funding_recommendation)
     return tiers_by_roi(rollup.select(*BOARD_COLUMNS))
 
@@ -509,6 +523,32 @@ YEAR_SCORE_COLUMNS = [
 ]
 
 
+def _scored_for_year(
+    markets: DataFrame, customers: DataFrame, loans: DataFrame, indicators: DataFrame, year: int,
+    rules: MarketRules, status_col: str = "current_loan_status", placed: DataFrame | None = None,
+) -> DataFrame:
+    """Every eligible market row scored with the indicators of one year.
+
+    Presence does not depend on the year, so it is aggregated per market row
+    and the year's indicators (a lookup) are joined afterwards by state. Of
+    several for one state, those with the lowest known growth count.
+    """
+    eligible = eligible_markets(markets, rules)
+    presence = market_presence(eligible, customers, loans, None, status_col, placed)
+    # Every market row gives one row, a repeated one as many as it has.
+    same = reduce(and_, (presence[c].eqNullSafe(F.col(f"_each_{c}")) for c in MARKET_COLUMNS))
+    each = eligible.select(*(F.col(c).alias(f"_each_{c}") for c in MARKET_COLUMNS))
+    present = F.broadcast(each).join(presence, same).select(*presence.columns)
+    year_ind = (
+        indicators.where(F.col("year") == year)
+        .groupBy(F.col("state").alias("_ind_state"))
+        .agg(F.min(F.struct(F.col("gdp_growth_rate").isNull().alias("_unknown"), *INDICATOR_VALUES)).alias("_values"))
+        .select("_ind_state", "_values.*")
+    )
+    with_ind = present.join(F.broadcast(year_ind), F.col("state") == F.col("_ind_state"), "left").drop("_ind_state", "_unknown")
+    return score_markets(size_markets(with_ind, rules), rules)
+
+
 def market_scores_for_year(
     markets: DataFrame,
     customers: DataFrame,
@@ -518,25 +558,39 @@ def market_scores_for_year(
     rules: MarketRules = MARKET_RULES,
     status_col: str = "current_loan_status",
 ) -> DataFrame:
-    """Score each eligible market once against the indicators of one chosen year.
+    """Score each eligible market once against the indicators of one chosen year."""
+    return _scored_for_year(markets, customers, loans, indicators, year, rules, status_col).select(*YEAR_SCORE_COLUMNS)
 
-    Presence does not depend on the year, so it is aggregated per market row
-    and the year's indicators (a lookup) are joined afterwards by state.
+
+def funding_allocation(
+    markets: DataFrame,
+    customers: DataFrame,
+    loans: DataFrame,
+    indicators: DataFrame,
+    year: int = 2024,
+    budget: float = EXPANSION_BUDGET,
+    rules: MarketRules = MARKET_RULES,
+    aliases: Mapping[str, str] = CITY_ALIASES,
+) -> DataFrame:
+    """Each viable market's share of the expansion budget and its place in its tier's entry order.
+
+    Customers are placed by ``assign_markets``. A tier's part of the budget is divided in proportion to
+    the investment its markets need; that of a tier without markets stays unspent. Of several
+    rows for one city the most cautious counts: the lowest score, then the largest
+    investment, then the lowest value. At most one row per market is left by then.
     """
-    eligible = eligible_markets(markets, rules)
-    presence = market_presence(eligible.distinct(), customers, loans, None, status_col)
-    # Every market row gives one row, a repeated one as many as it has; of repeated indicators the smallest row counts.
-    same = reduce(and_, (presence[c].eqNullSafe(F.col(f"_each_{c}")) for c in eligible.columns if c in presence.columns))
-    each = eligible.select(*(F.col(c).alias(f"_each_{c}") for c in eligible.columns))
-    present = F.broadcast(each).join(presence, same).select(*presence.columns)
-    year_ind = (
-        indicators.where(F.col("year") == year)
-        .groupBy(F.col("state").alias("_ind_state"))
-        .agg(F.min(F.struct(*INDICATOR_VALUES)).alias("_values"))
-        .select("_ind_state", "_values.*")
+    scored = _scored_for_year(markets, customers, loans, indicators, year, rules, placed=assign_markets(customers, markets, aliases))
+    caution = F.struct("market_attractiveness_score", -F.col("estimated_investment_required"), "five_year_npv")
+    kept = ["expansion_priority", "our_customers", "market_attractiveness_score", "estimated_investment_required"]
+    chosen = viable_markets(scored.groupBy("state", "city").agg(F.min_by(F.struct(*kept), caution).alias("_m")).select("state", "city", "_m.*"), rules)
+    tier = Window.partitionBy("expansion_priority")
+    part = first_match([(F.col("expansion_priority") == label, F.lit(share)) for label, share in BUDGET_SHARES], F.lit(0.0))
+    need = F.col("estimated_investment_required")
+    order = tier.orderBy(F.desc("market_attractiveness_score"), "city", "state")
+    return chosen.select(
+        "state", "city", "expansion_priority", F.row_number().over(order).alias("entry_order"), *kept[1:],
+        (F.lit(float(budget)) * part * need / F.sum(need).over(tier)).alias("allocated_amount"),
     )
-    with_ind = present.join(F.broadcast(year_ind), F.col("state") == F.col("_ind_state"), "left").drop("_ind_state")
-    return score_markets(size_markets(with_ind, rules), rules).select(*YEAR_SCORE_COLUMNS)
 
 
 # ---------------------------------------------------------------- coverage gaps
@@ -570,7 +624,7 @@ def unmatched_customer_cities(customers: DataFrame, markets: DataFrame) -> DataF
     )
 
 
-def assign_markets(customers: DataFrame, markets: DataFrame, aliases: dict[str, str] = CITY_ALIASES) -> DataFrame:
+def assign_markets(customers: DataFrame, markets: DataFrame, aliases: Mapping[str, str] = CITY_ALIASES) -> DataFrame:
     """The market of each customer, found by city without regard to case and outer white space, else by alias.
 
     Of several markets with the city's name, the one in the customer's state is
@@ -580,7 +634,7 @@ def assign_markets(customers: DataFrame, markets: DataFrame, aliases: dict[str,
     tiers = markets.groupBy("state", "city").agg(F.coalesce(F.min("tier_classification"), F.lit("Tier3")).alias("tier"))
     named = tiers.groupBy(_loose_city("city").alias("name")).agg(F.sort_array(F.collect_list(F.struct("state", "city", "tier"))).alias("found"))
     own, other = (F.broadcast(named.select(F.col("name").alias(f"{k}_name"), F.col("found").alias(f"{k}_found"))) for k in ("own", "alias"))
-    people = once_per_key(customers.select("customer_id", "current_city", "current_state"), "customer_id")
+    people = once_per_key(customers.select("customer_id", "current_city", "current_state"), "customer_id", by="customer_id")
     name = _loose_city("current_city")
     known_as = first_match([(name == _loose_city(F.lit(a)), _loose_city(F.lit(b))) for a, b in aliases.items()], F.lit(None).cast("string"))
     people = people.withColumns({"own_name": name, "alias_name": known_as}).join(own, "own_name", "left").join(other, "alias_name", "left")

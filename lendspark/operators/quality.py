@@ -8,7 +8,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendspark.functions.keys import once_per_key
+from lendspark.functions.keys import once_per_key, row_fingerprint
 from lendspark.rules import EXPECTED_MIX
 from lendspark.schemas import KEYS
 
@@ -98,13 +98,17 @@ def referential_integrity(
 
 
 def _row_profile(df: DataFrame, key: str) -> DataFrame:
-    """Rows, distinct whole rows, and key statistics of one table from one grouping on the whole row."""
-    versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    per_key = versions.groupBy(key).agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_versions"))
+    """Rows, distinct whole rows, and key statistics of one table.
+
+    Rows are told apart by fingerprints, so only keys, fingerprints and counts are
+    shuffled, however wide the table is. Copies of a row are counted before that.
+    """
+    versions = df.select(F.col(key).alias("_key"), row_fingerprint(df.columns).alias("_row")).groupBy("_key", "_row").agg(F.count(F.lit(1)).alias("_n"))
+    per_key = versions.groupBy("_key").agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_versions"))
     return per_key.agg(
         F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("row_count"),
         F.coalesce(F.sum("_versions"), F.lit(0)).cast("bigint").alias("distinct_rows"),
-        F.count(key).alias("distinct_keys"),
+        F.count("_key").alias("distinct_keys"),
         F.count_if(F.col("_rows") > 1).cast("bigint").alias("repeated_keys"),
         F.count_if(F.col("_versions") > 1).cast("bigint").alias("conflicting_keys"),
     )
@@ -194,9 +198,15 @@ def customer_quality_profile(customers: DataFrame) -> DataFrame:
 
 
 def table_preview(df: DataFrame, key: str, n: int = 5) -> DataFrame:
-    """The ``n`` smallest distinct rows by ``key`` then the other columns; a top-k, not a scan."""
+    """The ``n`` smallest distinct rows by ``key`` then the other columns.
+
+    They are among the rows of the ``n`` smallest keys. Those are found first, from
+    the key column alone; then only their rows are read whole, compared and sorted.
+    """
     others = [c for c in df.columns if c != key]
-    return df.distinct().orderBy(F.asc(key), *(F.asc(c) for c in others)).limit(n)
+    smallest = df.select(F.col(key).alias("_key")).distinct().orderBy(F.asc("_key")).limit(n)
+    rows = df.join(F.broadcast(smallest), F.col(key).eqNullSafe(F.col("_key")), "left_semi")
+    return rows.distinct().orderBy(F.asc(key), *(F.asc(c) for c in others)).limit(n)
 
 
 def loans_by_status(loans: DataFrame, column: str = "current_loan_status", value: str = "Defaulted") -> DataFrame:

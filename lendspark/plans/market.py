@@ -6,9 +6,12 @@ returns a lazy ``DataFrame``; nothing is collected to the driver.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lendspark.operators import market as ops
+from lendspark.rules import EXPANSION_BUDGET
 from lendspark.sources.tables import read_tables
 
 
@@ -16,9 +19,9 @@ def _market_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, ...]:
     return read_tables(spark, root, "markets", "customers", "loans", "indicators")
 
 
-def market_penetration(spark: SparkSession, root: str) -> DataFrame:
+def market_penetration(spark: SparkSession, root: str, aliases: Mapping[str, str] | None = None) -> DataFrame:
     """Presence, performance and opportunity per eligible market and indicator tuple."""
-    return ops.market_penetration(*_market_inputs(spark, root))
+    return ops.market_penetration(*_market_inputs(spark, root), aliases=aliases)
 
 
 def prioritized_markets(spark: SparkSession, root: str) -> DataFrame:
@@ -26,9 +29,9 @@ def prioritized_markets(spark: SparkSession, root: str) -> DataFrame:
     return ops.prioritize_markets(ops.market_penetration(*_market_inputs(spark, root)))
 
 
-def board_report(spark: SparkSession, root: str) -> DataFrame:
+def board_report(spark: SparkSession, root: str, aliases: Mapping[str, str] | None = None) -> DataFrame:
     """The board's expansion plan: tiers with investment, revenue, ROI, funding advice and entry order."""
-    return ops.board_report(*_market_inputs(spark, root))
+    return ops.board_report(*_market_inputs(spark, root), aliases=aliases)
 
 
 def market_briefs(spark: SparkSession, root: str) -> DataFrame:
@@ -41,6 +44,11 @@ def market_scores_for_year(spark: SparkSession, root: str, year: int = 2024) ->
     return ops.market_scores_for_year(*_market_inputs(spark, root), year=year)
 
 
+def funding_allocation(spark: SparkSession, root: str, year: int = 2024, budget: float = EXPANSION_BUDGET) -> DataFrame:
+    """Each viable market's share of the expansion budget, in entry order."""
+    return ops.funding_allocation(*_market_inputs(spark, root), year=year, budget=budget)
+
+
 def unmatched_customer_cities(spark: SparkSession, root: str) -> DataFrame:
     """Customer city spellings that match no market, with the market they probably mean."""
     markets, customers = read_tables(spark, root, "markets", "customers")

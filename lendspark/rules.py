@@ -173,3 +173,7 @@ EXPECTED_MIX: dict[str, dict[str, dict[object, float]]] = {
 
 # Names under which customers write a market city, and the name in the markets table.
 CITY_ALIASES: dict[str, str] = {"Corvale": "New Corvale"}
+
+# Money for expansion in rupees (200 crore), and the share of it for each tier; the last tier gets none.
+EXPANSION_BUDGET = 2_000_000_000
+BUDGET_SHARES = ((TIER_1, 0.60), (TIER_2, 0.30), (TIER_3, 0.10))

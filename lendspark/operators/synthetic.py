@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from lendspark.functions.draws import keyed_uniform
 from lendspark.functions.keys import once_per_key
+from lendspark.operators.market import assign_markets
+from lendspark.operators.weighted_choice import alias_table, choose_weighted, running_sums
 from lendspark.rules import SEED
 
 # Configured category mixes (relative weights).
@@ -115,8 +117,11 @@ def pattern_identifiers(key: Column, seed: int = SEED) -> dict[str, Column]:
 # ---------------------------------------------------------------- customers
 
 
-def city_profile(customers: DataFrame) -> DataFrame:
-    """Share of customers, state, and mean and deviation of income per city, measured from a customer table."""
+def city_profile(customers: DataFrame, markets: DataFrame | None = None) -> DataFrame:
+    """Number of customers, state, and mean and deviation of income per city, measured from a customer table.
+
+    With ``markets`` also the ``tier`` of the market that the city belongs to.
+    """
     people = once_per_key(customers.select("customer_id", "current_city", "current_state", "annual_income"), "customer_id")
     per_city = people.where(F.col("current_city").isNotNull()).groupBy("current_city").agg(
         F.count(F.lit(1)).alias("customers"),
@@ -124,42 +129,22 @@ def city_profile(customers: DataFrame) -> DataFrame:
         F.avg(F.col("annual_income").cast("double")).alias("income_mean"),
         F.coalesce(F.stddev(F.col("annual_income").cast("double")), F.lit(0.0)).alias("income_sd"),
     )
-    return per_city
-
-
-def _city_slots(profile: DataFrame) -> DataFrame:
-    """Cumulative share interval [lo, hi) of each city; the profile is one row per city, a small lookup."""
-    ordered = Window.orderBy("current_city").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = Window.partitionBy(F.lit(1))
-    return profile.withColumns(
-        {
-            "_hi": F.sum("customers").over(ordered) / F.sum("customers").over(total),
-        }
-    ).withColumn("_lo", F.col("_hi") - F.col("customers") / F.sum("customers").over(total))
+    if markets is None:
+        return per_city
+    homes = per_city.select(F.xxhash64("current_city").alias("customer_id"), "current_city", "current_state")
+    tiers = assign_markets(homes, markets).select(F.col("customer_id").alias("_city"), "tier")
+    return per_city.join(tiers, F.xxhash64("current_city") == F.col("_city"), "left").drop("_city")
 
 
 def synthetic_customers(spark: SparkSession, n: int, cities: DataFrame, seed: int = SEED) -> DataFrame:
     """``n`` customers with the measured city mix and incomes and the configured profile, score and defect mixes.
 
-    The city of a customer is chosen by a bucketed equi-join: the unit
-    interval is cut into 1024 buckets, each city covers the buckets its
-    cumulative share spans, and a draw joins to its bucket and then picks
-    the city whose interval holds it. The city table is a lookup (one row
-    per city), broadcast with its bucket expansion.
+    Cities are drawn by their number of customers from an alias table.
     """
-    slots = _city_slots(cities)
-    buckets = 1024
-    expanded = slots.withColumn(
-        "_bucket",
-        F.explode(F.sequence(F.floor(F.col("_lo") * buckets).cast("int"),
-                             F.least(F.floor(F.col("_hi") * buckets), F.lit(buckets - 1)).cast("int"))),
-    )
     key = F.col("customer_id")
-    base = spark.range(1, n + 1).withColumnRenamed("id", "customer_id").withColumn(
-        "_u_city", keyed_uniform(key, "city", seed)
-    ).withColumn("_bucket", F.floor(F.col("_u_city") * buckets).cast("int"))
-    placed = base.join(F.broadcast(expanded), "_bucket", "inner").where(
-        (F.col("_u_city") >= F.col("_lo")) & (F.col("_u_city") < F.col("_hi"))
+    base = spark.range(1, n + 1).withColumnRenamed("id", "customer_id")
+    placed = choose_weighted(base, "customer_id", alias_table(cities, "current_city", "customers"), "city", "_home", seed).select(
+        "customer_id", "_home.current_city", "_home.current_state", "_home.income_mean", "_home.income_sd"
     )
     profile = weighted_category(key, PROFILES, "profile", seed)
     ids = pattern_identifiers(key, seed)
@@ -212,8 +197,8 @@ def synthetic_institutions(
     """Expand each institution type into ``scale ×`` its count of schools, spread over all executors.
 
     Ids 1..N come from ``spark.range``; a school's type is the type whose
-    cumulative id range holds it — a broadcast lookup of one row per type,
-    joined on a range bucket, so no type's schools are generated in one task.
+    cumulative id range holds it, found by a join on blocks of ids, so no
+    type's schools are generated in one task.
     """
     ranges = types.withColumn("_n", F.greatest(F.lit(1), F.round(F.col("institutions") * F.lit(scale))).cast("bigint"))
     ordered = Window.orderBy("institution_type").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -226,20 +211,11 @@ def synthetic_institutions(
     key = F.col("institution_id")
     schools = spark.range(1, int(total) + 1).withColumnRenamed("id", "institution_id")
     schools = schools.withColumn("_block", F.floor((key - 1) / block))
-    typed = schools.join(F.broadcast(expanded), "_block", "inner").where(
+    typed = schools.join(expanded, "_block", "inner").where(
         (key >= F.col("_start")) & (key <= F.col("_end"))
     )
-    city_slots = _city_slots(cities)
-    u_city = keyed_uniform(key, "school-city", seed)
-    bucket = F.floor(u_city * 1024).cast("int")
-    city_buckets = city_slots.withColumn(
-        "_cbucket",
-        F.explode(F.sequence(F.floor(F.col("_lo") * 1024).cast("int"),
-                             F.least(F.floor(F.col("_hi") * 1024), F.lit(1023)).cast("int"))),
-    ).select("_cbucket", "_lo", "_hi", F.col("current_city").alias("city"), F.col("current_state").alias("state"))
-    placed = typed.withColumns({"_u_city": u_city, "_cbucket": bucket}).join(
-        F.broadcast(city_buckets), "_cbucket", "inner"
-    ).where((F.col("_u_city") >= F.col("_lo")) & (F.col("_u_city") < F.col("_hi")))
+    # Schools stand where customers live, in proportion to their number.
+    placed = choose_weighted(typed, "institution_id", alias_table(cities, "current_city", "customers"), "school-city", "_home", seed)
     rank = F.when(
         F.col("rank_low").isNotNull(),
         F.col("rank_low") + F.floor(keyed_uniform(key, "rank", seed) * (F.col("rank_high") - F.col("rank_low") + 1)),
@@ -249,9 +225,9 @@ def synthetic_institutions(
         F.format_string("%s %d", F.col("institution_type"), key).alias("institution_name"),
         F.format_string("INST%06d", key).alias("institution_code"),
         "institution_type",
-        "city",
-        "state",
-        F.lit(None).cast("string").alias("tier_classification"),
+        F.col("_home.current_city").alias("city"),
+        F.col("_home.current_state").alias("state"),
+        (F.col("_home.tier") if "tier" in cities.columns else F.lit(None).cast("string")).alias("tier_classification"),
         uniform_range(key, 1950, 2020, "founded", seed).cast("int").alias("establishment_year"),
         rank.alias("nirf_ranking"),
         F.round(bounded_normal(key, 85.0, 15.0, 30.0, 100.0, "placement", seed), 1).alias("placement_percentage"),
@@ -284,24 +260,8 @@ APPLICATION_COLUMNS = [
 
 
 def dense_index(df: DataFrame, key: str, name: str = "_index") -> DataFrame:
-    """Number the rows of ``df`` 0..N-1 in ``key`` order without moving them to one task.
-
-    Rows are range-partitioned by key; each partition numbers its own rows and
-    adds the row count of the partitions before it (a table of one row per
-    partition). The numbered table is checkpointed so the numbering is fixed
-    even if a partition is recomputed.
-    """
-    ranged = df.repartitionByRange(key).withColumn("_pid", F.spark_partition_id()).checkpoint()
-    sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(before), F.lit(0)))
-    within = Window.partitionBy("_pid").orderBy(key)
-    return (
-        ranged.withColumn("_rank", F.row_number().over(within))
-        .join(F.broadcast(offsets.select("_pid", "_offset")), "_pid")
-        .withColumn(name, F.col("_offset") + F.col("_rank") - 1)
-        .drop("_pid", "_rank", "_offset")
-    )
+    """Number the rows of ``df`` 0..N-1 in ``key`` order without moving them to one task."""
+    return running_sums(df, [key], {name: F.lit(1)}).withColumn(name, F.col(name) - 1)
 
 
 def synthetic_applications(customers: DataFrame, institutions: DataFrame, seed: int = SEED) -> DataFrame:

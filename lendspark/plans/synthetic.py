@@ -7,8 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendspark.functions.draws import keyed_uniform
 from lendspark.operators import recovery, servicing, synthetic, underwriting
+from lendspark.operators.outlook import simulated_repayments
 from lendspark.operators.synthetic import weighted_category
 from lendspark.rules import AS_OF, SEED, SERVICING_RULES
 from lendspark.session import output_root
@@ -25,9 +25,9 @@ def synthetic_customers(spark: SparkSession, root: str, seed: int = SEED) -> Dat
 
 def synthetic_institutions(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
     """Schools expanded from the type mix of the given institution table, placed in its customers' cities."""
-    institutions, customers = read_tables(spark, root, "institutions", "customers")
+    institutions, customers, markets = read_tables(spark, root, "institutions", "customers", "markets")
     return synthetic.synthetic_institutions(
-        spark, synthetic.institution_type_profile(institutions), synthetic.city_profile(customers), seed=seed
+        spark, synthetic.institution_type_profile(institutions), synthetic.city_profile(customers, markets), seed=seed
     )
 
 
@@ -37,30 +37,22 @@ def synthetic_applications(spark: SparkSession, root: str, seed: int = SEED) ->
     return synthetic.synthetic_applications(customers, institutions, seed)
 
 
-def _serviced_payments(book: DataFrame, as_of: dt.date, seed: int) -> DataFrame:
-    """Instalments of the underwritten book paid in full on their due dates; defaulted loans stop early.
-
-    A defaulted loan pays instalments up to a keyed stop in 1..max(1, n div 2).
-    """
-    serviced = book.where(F.col("current_loan_status").isin("Active", "Closed", "Defaulted"))
-    schedule = servicing.schedule_from_terms(serviced, F.col("loan_term_months"), as_of)
-    due = schedule.groupBy("loan_id").agg(F.max("payment_sequence_number").alias("_n"))
-    stop = F.floor(keyed_uniform(F.col("loan_id"), "stop", seed) * F.greatest(F.lit(1), F.floor(F.col("_n") / 2))) + 1
-    plan = schedule.join(due, "loan_id").join(book.select("loan_id", "current_loan_status", "emi_amount"), "loan_id")
-    kept = plan.where((F.col("current_loan_status") != "Defaulted") | (F.col("payment_sequence_number") <= stop))
+def _serviced_payments(loans: DataFrame, customers: DataFrame, as_of: dt.date, seed: int) -> DataFrame:
+    """How the underwritten book's borrowers repay, with interest, principal, balance and penalty of each payment."""
     key = F.col("loan_id") * F.lit(1000) + F.col("payment_sequence_number")
-    methods = SERVICING_RULES.method_weights
-    return kept.select(
+    paid = simulated_repayments(loans, customers, as_of, seed=seed)
+    return paid.select(
         key.alias("payment_id"),
         "loan_id",
-        F.col("due_date").alias("payment_date"),
+        "payment_date",
         "due_date",
-        F.col("emi_amount").alias("payment_amount"),
+        F.col("payment_amount").cast("decimal(15,2)").alias("payment_amount"),
         "payment_sequence_number",
-        weighted_category(key, methods, "method", seed).alias("payment_method"),
-        F.lit("Successful").alias("payment_status"),
+        weighted_category(key, SERVICING_RULES.method_weights, "method", seed).alias("payment_method"),
+        "payment_status",
         servicing.transaction_reference(key).alias("transaction_reference"),
-        F.to_timestamp(F.col("due_date")).alias("recorded_at"),
+        F.to_timestamp(F.col("payment_date")).alias("recorded_at"),
+        *(F.col(c).cast("decimal(15,2)").alias(c) for c in ("interest_amount", "principal_amount", "total_outstanding_principal", "penalty_amount")),
     )
 
 
@@ -77,11 +69,9 @@ def portfolio_dataset_build(spark: SparkSession, root: str, seed: int = SEED, as
     customers = write_table(synthetic_customers(spark, root, seed), f"{out}/customers")
     applications = write_table(synthetic.synthetic_applications(customers, institutions, seed), f"{out}/applications")
     book = write_table(underwriting.underwrite(applications, customers, as_of, seed), f"{out}/loans")
-    payments = write_table(_serviced_payments(book, as_of, seed), f"{out}/payments")
-    loans_view = book.select(
-        "loan_id", "customer_id", F.col("sanctioned_amount").alias("loan_amount"), "disbursement_date",
-        "current_loan_status",
-    )
+    terms = applications.select("loan_id", "base_interest_rate", "course_duration_months")
+    loans_view = book.withColumnRenamed("sanctioned_amount", "loan_amount").join(terms, "loan_id")
+    payments = write_table(_serviced_payments(loans_view, customers, as_of, seed), f"{out}/payments")
     register = write_table(recovery.collections_register(loans_view, payments, as_of), f"{out}/defaults_collections")
     tables = {
         "institutions": (institutions, "institution_id"),

@@ -34,3 +34,8 @@ def row_fingerprint(columns: Sequence[str]) -> Column:
     """
     nulls = F.concat(*(F.when(F.col(c).isNull(), "1").otherwise("0") for c in columns))
     return F.struct(*(F.xxhash64(F.lit(seed), nulls, *columns).alias(f"h{seed}") for seed in (1, 2)))
+
+
+def loose_text(text: Column | str) -> Column:
+    """Text for comparing hand-written values: lower-cased, without white space (no-break spaces too) at its ends."""
+    return F.lower(F.regexp_replace(F.col(text) if isinstance(text, str) else text, r"^[\s\p{Z}]+|[\s\p{Z}]+$", ""))

@@ -108,7 +108,8 @@ def monthly_balances(loans: DataFrame, payments: DataFrame, ledger: DataFrame, s
     def total(name: str, kind: str) -> Column:
         return F.coalesce(F.sum(name), F.lit(0)).cast(kind).alias(name)
 
-    sums = sums.groupBy("month").agg(
+    # The feed may run on after the business date.
+    sums = sums.where(F.col("month") <= F.lit(as_of)).groupBy("month").agg(
         total("disbursed", MONEY_SUM), total("principal_repaid", "double"), total("interest_collected", "double"), total("set_aside", MONEY_SUM)
     )
     by_month = Window.partitionBy(F.lit(1)).orderBy("month")

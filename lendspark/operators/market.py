@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendspark.functions.bands import first_match
-from lendspark.functions.keys import once_per_key
+from lendspark.functions.keys import loose_text, once_per_key
 from lendspark.rules import BUDGET_SHARES, CITY_ALIASES, COMPLEXITY, EXPANSION_BUDGET, FUNDING, MARKET_RULES, NO_FUNDING, TIMELINE, MarketRules
 
 MARKET_COLUMNS = [
@@ -596,11 +596,6 @@ def funding_allocation(
 # ---------------------------------------------------------------- coverage gaps
 
 
-def _loose_city(city: Column | str) -> Column:
-    """City text with surrounding white space (no-break spaces too) removed, lower-cased."""
-    return F.lower(F.regexp_replace(F.col(city) if isinstance(city, str) else city, r"^[\s\p{Z}]+|[\s\p{Z}]+$", ""))
-
-
 def unmatched_customer_cities(customers: DataFrame, markets: DataFrame) -> DataFrame:
     """Customer city spellings that equal no market city exactly, with their likely market.
 
@@ -614,11 +609,11 @@ def unmatched_customer_cities(customers: DataFrame, markets: DataFrame) -> DataF
     unmatched = per_city.join(
         F.broadcast(market_cities), F.col("current_city") == F.col("city"), "left_anti"
     )
-    loose = markets.select(_loose_city("city").alias("_loose"), "city").groupBy("_loose").agg(
+    loose = markets.select(loose_text("city").alias("_loose"), "city").groupBy("_loose").agg(
         F.min("city").alias("near_match")
     )
     return (
-        unmatched.withColumn("_loose", _loose_city("current_city"))
+        unmatched.withColumn("_loose", loose_text("current_city"))
         .join(F.broadcast(loose), "_loose", "left")
         .select("current_city", "customers", "near_match")
     )
@@ -632,11 +627,11 @@ def assign_markets(customers: DataFrame, markets: DataFrame, aliases: Mapping[st
     row per city name and broadcast.
     """
     tiers = markets.groupBy("state", "city").agg(F.coalesce(F.min("tier_classification"), F.lit("Tier3")).alias("tier"))
-    named = tiers.groupBy(_loose_city("city").alias("name")).agg(F.sort_array(F.collect_list(F.struct("state", "city", "tier"))).alias("found"))
+    named = tiers.groupBy(loose_text("city").alias("name")).agg(F.sort_array(F.collect_list(F.struct("state", "city", "tier"))).alias("found"))
     own, other = (F.broadcast(named.select(F.col("name").alias(f"{k}_name"), F.col("found").alias(f"{k}_found"))) for k in ("own", "alias"))
     people = once_per_key(customers.select("customer_id", "current_city", "current_state"), "customer_id", by="customer_id")
-    name = _loose_city("current_city")
-    known_as = first_match([(name == _loose_city(F.lit(a)), _loose_city(F.lit(b))) for a, b in aliases.items()], F.lit(None).cast("string"))
+    name = loose_text("current_city")
+    known_as = first_match([(name == loose_text(F.lit(a)), loose_text(F.lit(b))) for a, b in aliases.items()], F.lit(None).cast("string"))
     people = people.withColumns({"own_name": name, "alias_name": known_as}).join(own, "own_name", "left").join(other, "alias_name", "left")
     candidates = F.coalesce("own_found", "alias_found")
     at_home = F.filter(candidates, lambda m: m["state"] == F.col("current_state"))

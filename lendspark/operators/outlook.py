@@ -21,14 +21,14 @@ STRESS_YEARS = ((2019, 1.0), (2020, 1.8), (2021, 1.5), (2022, 1.2), (2023, 1.0),
 PAID_OFF = "Paid off"
 
 
-def roll_rates(
+def aged_loans(
     loans: DataFrame,
     payments: DataFrame,
     as_of: dt.date = AS_OF,
     rules: ServicingRules = SERVICING_RULES,
     buckets: RecoveryRules = RECOVERY_RULES,
 ) -> DataFrame:
-    """Share of loans that move from one days-past-due bucket to another within each month.
+    """Days-past-due bucket of each loan at every month end, and the one at the month end before.
 
     What a loan has paid by a month end covers its instalments oldest first; the
     oldest one left open sets the days past due. Month ends and monthly payments
@@ -70,17 +70,75 @@ def roll_rates(
         (F.col("loan.current_loan_status") == "Closed") & (F.col("month_end") >= F.col("last_success"))
     )
     bucket = first_match([(finished, PAID_OFF), *((days <= high, label) for high, label in buckets.buckets)], buckets.bucket_other)
-    moves = (
-        so_far.where(F.col("loan").isNotNull())
-        .select("loan_id", "month_end", bucket.alias("to_bucket"))
-        .withColumn("from_bucket", F.lag("to_bucket").over(loan.orderBy("month_end")))
-        .where(F.col("from_bucket").isNotNull())
-    )
+    aged = so_far.where(F.col("loan").isNotNull()).select("loan_id", "month_end", bucket.alias("to_bucket"))
+    return aged.withColumn("from_bucket", F.lag("to_bucket").over(loan.orderBy("month_end")))
+
+
+def roll_rates(
+    loans: DataFrame,
+    payments: DataFrame,
+    as_of: dt.date = AS_OF,
+    rules: ServicingRules = SERVICING_RULES,
+    buckets: RecoveryRules = RECOVERY_RULES,
+) -> DataFrame:
+    """Share of loans that move from one days-past-due bucket to another within each month."""
+    moves = aged_loans(loans, payments, as_of, rules, buckets).where(F.col("from_bucket").isNotNull())
     counts = moves.groupBy("month_end", "from_bucket", "to_bucket").agg(F.count(F.lit(1)).alias("loans"))
     started = F.sum("loans").over(Window.partitionBy("month_end", "from_bucket"))
     return counts.withColumn("roll_rate", F.col("loans") / started)
 
 
+def loss_probabilities(moves: DataFrame, buckets: RecoveryRules = RECOVERY_RULES, months: int = 12) -> DataFrame:
+    """Chance that a loan of each bucket reaches the last one within ``months``, if every month moves loans as ``moves`` did.
+
+    ``moves`` has ``from_bucket``, ``to_bucket`` and ``loans``. The last bucket is never left, as being there once is
+    enough. A bucket that no loan started in keeps its loans. The shares are one small matrix
+    in a single row, which is applied month by month.
+    """
+    names = [label for _, label in buckets.buckets] + [buckets.bucket_other, PAID_OFF]
+    lost = len(buckets.buckets)
+
+    def moved(a: str, b: str | None = None) -> Column:
+        same = F.col("from_bucket") == a if b is None else (F.col("from_bucket") == a) & (F.col("to_bucket") == b)
+        return F.coalesce(F.sum(F.when(same, F.col("loans"))), F.lit(0)).cast("double")
+
+    shares = F.array(*(F.array(*(F.coalesce(F.try_divide(moved(a, b), moved(a)), F.lit(float(a == b))) for b in names)) for a in names))
+    first = F.array(*(F.lit(float(k == lost)) for k in range(len(names))))
+
+    def month(chances: Column, _: Column) -> Column:
+        def next_chance(row: Column, k: Column) -> Column:
+            reached = F.aggregate(F.zip_with(row, chances, lambda share, chance: share * chance), F.lit(0.0), lambda x, y: x + y)
+            return F.when(k == lost, 1.0).otherwise(reached)
+
+        return F.transform("shares", next_chance)
+
+    chances = F.aggregate(F.sequence(F.lit(1), F.lit(months)), first, month)
+    labels = F.array(*(F.lit(n) for n in names))
+    return moves.agg(shares.alias("shares")).select(F.inline(F.arrays_zip(labels.alias("bucket"), chances.alias("loss_probability"))))
+
+
+def credit_loss_provision(
+    loans: DataFrame, payments: DataFrame, as_of: dt.date = AS_OF, rules: ServicingRules = SERVICING_RULES, buckets: RecoveryRules = RECOVERY_RULES
+) -> DataFrame:
+    """What to set aside per days-past-due bucket for the losses of the next twelve months.
+
+    The moves of the last twelve month ends give the chance that a loan reaches the last bucket; what is not
+    recovered there, by the middle of its recovery band, is lost.
+    """
+    aged = aged_loans(loans, payments, as_of, rules, buckets)
+    recent = F.col("from_bucket").isNotNull() & (F.col("month_end") > F.last_day(F.add_months(F.lit(as_of), -12)))
+    moves = aged.where(recent).groupBy("from_bucket", "to_bucket").agg(F.count(F.lit(1)).alias("loans"))
+    now = aged.where(F.col("month_end") == F.last_day(F.lit(as_of))).select("loan_id", F.col("to_bucket").alias("bucket"))
+    owed = loan_balances(loans, payments, rules).select("loan_id", "outstanding_principal")
+    held = now.join(owed, "loan_id", "left").groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("loans"), F.coalesce(F.sum("outstanding_principal"), F.lit(0.0)).alias("outstanding_principal")
+    )
+    lost = 1 - sum(buckets.recovery_bands[-1]) / 200
+    return held.join(loss_probabilities(moves, buckets), "bucket").withColumn(
+        "provision", F.col("outstanding_principal") * F.col("loss_probability") * F.lit(lost)
+    )
+
+
 def cash_flow_forecast(
     loans: DataFrame, payments: DataFrame, as_of: dt.date = AS_OF, rules: ServicingRules = SERVICING_RULES
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendspark.operators import closing, outlook
+from lendspark.operators import closing, outlook, receipts
 from lendspark.operators.servicing import amortization_ledger
 from lendspark.session import output_root, work_path
 from lendspark.sources.files import write_table
@@ -31,6 +31,16 @@ def roll_rate_matrix(spark: SparkSession, root: str) -> DataFrame:
     return outlook.roll_rates(*read_tables(spark, root, "loans", "payments"))
 
 
+def credit_loss_provision(spark: SparkSession, root: str) -> DataFrame:
+    """Losses to provide for over the next twelve months, per days-past-due bucket."""
+    return outlook.credit_loss_provision(*read_tables(spark, root, "loans", "payments"))
+
+
+def unallocated_receipt_matching(spark: SparkSession, root: str) -> DataFrame:
+    """Unallocated receipts with the missed instalments they most likely pay."""
+    return receipts.match_unallocated_receipts(*read_tables(spark, root, "payments", "loans"))
+
+
 def cash_flow_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Interest and principal due from active loans per future month."""
     return outlook.cash_flow_forecast(*read_tables(spark, root, "loans", "payments"))

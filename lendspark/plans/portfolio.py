@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendspark.operators import borrowers
 from lendspark.operators import portfolio as ops
 from lendspark.sources.tables import read_table, read_tables
 
@@ -53,6 +54,16 @@ def loan_purpose_mix(spark: SparkSession, root: str) -> DataFrame:
     return ops.loan_purpose_mix(read_table(spark, root, "loans"))
 
 
+def linked_borrowers(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of customers who share contact or identity details, with their joint exposure."""
+    return borrowers.linked_borrowers(*read_tables(spark, root, "customers", "loans"))
+
+
+def anonymous_borrower_release(spark: SparkSession, root: str, secret: str, k: int = 5) -> DataFrame:
+    """Borrowers for training and analysis, without names or identifiers."""
+    return borrowers.anonymous_release(*read_tables(spark, root, "customers", "markets", "loans"), secret=secret, k=k)
+
+
 def customer_loan_history(spark: SparkSession, root: str) -> DataFrame:
     """Per-borrower application and default history."""
     return ops.customer_loan_history(*read_tables(spark, root, "customers", "loans"))

@@ -1,4 +1,4 @@
-"""Benchmark passages in training texts, found by short runs of equal words that no overlap lacks."""
+"""Benchmark passages in training texts, found by spaced seeds: equal words at fixed distances, whatever stands between them."""
 
 from __future__ import annotations
 
@@ -11,57 +11,74 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendspark.llm.batches import add_text_columns
-from lendspark.llm.words import Words, hash_words, shingles
+from lendspark.llm.words import Words, hash_words, mix
 
 MIN_WORDS = 12
 MIN_SHARE = 0.8
+# Places of the words that a seed compares; it ignores those between. Every overlap with 12 equal words or more, and
+# more than 80 % of its words equal, agrees with one of these masks somewhere, wherever words are replaced.
+MASKS = ((0, 1, 2, 4, 5, 6), (0, 1, 2, 8, 10, 11))
 # Words of benchmark text that are held in memory at once; a larger benchmark is searched for in several blocks.
 BLOCK_WORDS = 2_000_000
 _BITS = 22
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 # Seeds and words that are compared in one step.
 _AT_ONCE = 1 << 20
 
 LEAKS = "array<struct<item_id: bigint, word: int, n_words: int, matched: int>>"
 
 
-def seed_length(min_words: int, min_share: float) -> int:
-    """Equal words in a row that every overlap has somewhere.
+def masks_for(min_words: int, min_share: float) -> tuple[tuple[int, ...], ...]:
+    """Masks of which every overlap under these conditions matches at least one.
 
-    ``d`` differences cut an overlap into ``d + 1`` pieces, and it needs more equal
+    Conditions at least as strict as the usual ones have ``MASKS``. Others have a run of
+    words: ``d`` differences cut an overlap into ``d + 1`` pieces, and it needs more equal
     words the more differences it has, so its longest piece can't be shorter.
     """
+    if min_words >= MIN_WORDS and min_share >= MIN_SHARE:
+        return MASKS
     ratio = min_share / max(1 - min_share, 1e-9)
-    return min(-(-max(min_words, int(ratio * d) + 1) // (d + 1)) for d in range(max(1, min_words)))
+    return (tuple(range(min(-(-max(min_words, int(ratio * d) + 1) // (d + 1)) for d in range(max(1, min_words))))),)
+
+
+def seed_hashes(words: np.ndarray, mask: tuple[int, ...]) -> np.ndarray:
+    """One hash of the masked words for each place where the mask fits."""
+    places = max(0, len(words) - mask[-1])
+    found = np.full(places, len(mask), np.uint64)
+    for k in mask:
+        found = mix(found * _ODD + words[k : k + places])
+    return found
 
 
 @dataclass
 class SeedIndex:
     """Seeds of a block of benchmark items, whose words stand one after the other in ``words``.
 
-    For each length of seeds: sorted hashes, their places in ``words``, and a bit
+    For each mask: sorted hashes, their places in ``words``, and a bit
     table that tells most other hashes apart without a search.
     """
 
     ids: list[int]
     words: np.ndarray
     bounds: np.ndarray
-    seeds: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
+    seeds: dict[tuple[int, ...], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
-def build_index(items: Sequence[tuple[int, np.ndarray]], length: int) -> SeedIndex:
-    """Seeds of ``length`` words; an item with fewer words is one seed."""
+def build_index(items: Sequence[tuple[int, np.ndarray]], masks: tuple[tuple[int, ...], ...], min_words: int) -> SeedIndex:
+    """Seeds of all masks; an item with fewer than ``min_words`` words must agree as a whole and is one seed."""
     bounds = np.concatenate(([0], np.cumsum([len(words) for _, words in items]))).astype(np.int64)
-    found: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
+    found: dict[tuple[int, ...], list[tuple[np.ndarray, np.ndarray]]] = {}
     for (_, words), start in zip(items, bounds.tolist()):
-        hashes = shingles(words, length)
-        found.setdefault(min(length, len(words)), []).append((hashes, start + np.arange(len(hashes))))
+        for mask in masks if len(words) >= min_words else [tuple(range(len(words)))]:
+            hashes = seed_hashes(words, mask)
+            found.setdefault(mask, []).append((hashes, start + np.arange(len(hashes))))
     tables = {}
-    for size, parts in found.items():
+    for mask, parts in found.items():
         hashes, places = (np.concatenate(x) for x in zip(*parts))
         order = np.argsort(hashes, kind="stable")
         bits = np.zeros(1 << _BITS, bool)
         bits[hashes >> np.uint64(64 - _BITS)] = True
-        tables[size] = (hashes[order], places[order], bits)
+        tables[mask] = (hashes[order], places[order], bits)
     return SeedIndex([k for k, _ in items], np.concatenate([np.empty(0, np.uint64), *(w for _, w in items)]), bounds, tables)
 
 
@@ -96,8 +113,8 @@ def _alignments(words: Words, index: SeedIndex, min_words: int) -> set[tuple[int
     """(row, item, position of the item's first word) where a seed and enough other words agree."""
     found = set()
     lengths = np.diff(index.bounds)
-    for size, (seeds, places, bits) in index.seeds.items():
-        hashes = shingles(words.hashes, size)
+    for mask, (seeds, places, bits) in index.seeds.items():
+        hashes = seed_hashes(words.hashes, mask)
         at = np.flatnonzero(bits[hashes >> np.uint64(64 - _BITS)])
         first, last = np.searchsorted(seeds, hashes[at], "left"), np.searchsorted(seeds, hashes[at], "right")
         hit = last > first
@@ -166,7 +183,7 @@ def find_leaks(
     for block in range(blocks):
         part = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         rows = add_text_columns(part, "text", "words array<bigint>", hashes, keep=["item_id"]).collect()
-        index = build_index([(r["item_id"], np.array(r["words"], np.int64).view(np.uint64)) for r in rows if r["words"]], seed_length(min_words, min_share))
+        index = build_index([(r["item_id"], np.array(r["words"], np.int64).view(np.uint64)) for r in rows if r["words"]], masks_for(min_words, min_share), min_words)
         shared = docs.sparkSession.sparkContext.broadcast(index)
 
         def compute(texts: pa.Array, shared=shared) -> list[pa.Array]:

@@ -19,9 +19,13 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose text is never part of an article.
 SKIPPED = frozenset(
-    "head title script style noscript template nav header footer aside form button select textarea input iframe object svg "
+    "head title script style noscript template nav header footer aside button select textarea input iframe object svg "
     "canvas audio video dialog menu".split()
 )
+# Words that turn a mark round: an element "with-sidebar" or "no-comments" is often the one around the article.
+TURNED = frozenset("with without has no".split())
+# An element that may only surround the article is kept if it holds so many times the text that is left without it.
+SURROUNDS = 10
 # Elements that hold the article whatever their class or id says.
 ARTICLE = frozenset("html body main article".split())
 # Words in a class, id or role that mark menus, headers, footers, sidebars, notices, adverts, forms and comments.
@@ -48,13 +52,25 @@ _NAME = re.compile(r"[a-z]+")
 class Element:
     """A block element: ``parts`` holds its child elements and its own texts, in page order."""
 
-    __slots__ = ("tag", "parent", "parts", "points", "length", "linked")
+    __slots__ = ("tag", "parent", "parts", "points", "length", "linked", "doubtful")
 
-    def __init__(self, tag: str, parent: Element | None) -> None:
-        self.tag, self.parent, self.parts = tag, parent, []
+    def __init__(self, tag: str, parent: Element | None, doubtful: bool = False) -> None:
+        self.tag, self.parent, self.parts, self.doubtful = tag, parent, [], doubtful
         self.points, self.length, self.linked = 0.0, 0, 0
 
 
+def is_marked(attrs: list[tuple[str, str | None]]) -> tuple[bool, bool]:
+    """Whether a class, id or role marks what surrounds an article, and whether one does so only in a turned form."""
+    plain = turned = False
+    for name, value in attrs:
+        if value and name in ("class", "id", "role"):
+            for word in value.lower().split():
+                parts = _NAME.findall(word)
+                if not MARKED.isdisjoint(parts):
+                    plain, turned = plain or TURNED.isdisjoint(parts), turned or not TURNED.isdisjoint(parts)
+    return plain, turned and not plain
+
+
 class PageTree(HTMLParser):
     """Builds the tree of block elements, without those that can't belong to an article."""
 
@@ -83,8 +99,8 @@ class PageTree(HTMLParser):
             if tag == "br":
                 self.text.append(" ")
             return
-        marks = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
-        skipped = tag in SKIPPED or tag not in ARTICLE and marks and not MARKED.isdisjoint(_NAME.findall(marks))
+        marked, turned = is_marked(attrs) if attrs and tag not in ARTICLE else (False, False)
+        skipped = tag in SKIPPED or marked
         if tag in INLINE:
             if skipped:
                 self.skip = [tag]
@@ -100,7 +116,7 @@ class PageTree(HTMLParser):
             if skipped:
                 self.skip = [tag]
             elif tag not in ("html", "body"):
-                element = Element(tag, self.at)
+                element = Element(tag, self.at, turned or tag == "form")
                 self.at.parts.append(element)
                 self.at = element
 
@@ -132,6 +148,29 @@ class PageTree(HTMLParser):
         """Sections such as CDATA are markup."""
 
 
+def drop_surroundings(root: Element) -> None:
+    """Removes doubtful elements, such as forms, but for those that hold nearly all of the page's text."""
+    order, stack = [], [root]
+    while stack:
+        order.append(stack.pop())
+        stack.extend(p for p in order[-1].parts if isinstance(p, Element))
+    if not any(e.doubtful for e in order):
+        return
+    # Text that isn't linked and stands in no further doubtful element.
+    plain: dict[int, int] = {}
+    for element in reversed(order):
+        plain[id(element)] = sum(
+            (0 if p.doubtful else plain[id(p)]) if isinstance(p, Element) else len(p[0]) - p[1] for p in element.parts
+        )
+    left, kept = plain[id(root)], set()
+    for element in sorted((e for e in order if e.doubtful), key=lambda e: -plain[id(e)]):
+        if plain[id(element)] > SURROUNDS * left:
+            left += plain[id(element)]
+            kept.update(id(e) for e in ancestors(element))
+        elif id(element) not in kept:
+            element.parts = []
+
+
 def score_tree(root: Element) -> list[Element]:
     """All elements, each with its text length, link length and points.
 
@@ -220,6 +259,7 @@ def main_text(html: str | None) -> str:
     page.feed(html)
     page.close()
     page.end_block()
+    drop_surroundings(page.root)
     lines, stack = [], list(reversed(main_elements(page.root)))
     while stack:
         part = stack.pop()

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendspark.llm.batches import add_text_columns
+from lendspark.llm.samples import among_smallest
 
-# Letters that have a code of their own; rarer ones share the last code. Code 0 is a border between words.
+# Letters that have a code of their own; rarer ones share these codes, neighbours in their alphabet never the same one. Code 0 is a border between words.
 ALPHABET = 62
 # Ranks that a profile and a document have.
 RANKS = 400
@@ -58,8 +59,11 @@ def ngrams(codes: np.ndarray) -> np.ndarray:
 def learn_profiles(docs: DataFrame, max_docs: int = 1000, text: str = "text", lang: str = "lang", key: str = "doc_id") -> Profiles:
     """Profiles of all languages in ``docs``, each from at most ``max_docs`` of its documents, chosen by a hash of the key."""
     named = docs.filter(F.col(lang).isNotNull() & F.col(text).isNotNull())
-    order = Window.partitionBy(lang).orderBy(F.xxhash64(F.col(key).cast("string")), key)
-    chosen = named.select(lang, key).withColumn("place", F.row_number().over(order)).filter(F.col("place") <= max_docs)
+    hashed = F.xxhash64(F.col(key).cast("string"))
+    order = Window.partitionBy(lang).orderBy(hashed, key)
+    totals = named.groupBy(lang).agg(F.count(F.lit(1)).alias("n")).collect()
+    total = F.create_map(*[F.lit(x) for r in totals for x in r])[F.col(lang)] if totals else F.lit(0)
+    chosen = named.select(lang, key).filter(among_smallest(hashed, max_docs, total)).withColumn("place", F.row_number().over(order)).filter(F.col("place") <= max_docs)
     # At most max_docs keys per language are sent to the tasks, so the texts need no shuffle.
     sample = named.select(lang, key, text).join(F.broadcast(chosen.select(lang, key).distinct()), [lang, key])
 
@@ -71,7 +75,7 @@ def learn_profiles(docs: DataFrame, max_docs: int = 1000, text: str = "text", la
     letters = add_text_columns(sample, text, "chars array<bigint>, counts array<bigint>", count, keep=[])
     pairs = letters.select(F.explode(F.arrays_zip("chars", "counts")).alias("p")).groupBy(F.col("p.chars").alias("char"))
     frequent = sorted(((r["n"], r["char"]) for r in pairs.agg(F.sum("p.counts").alias("n")).collect() if chr(r["char"]).isalpha()), reverse=True)
-    codes = np.where(_letter_table(), ALPHABET + 1, 0).astype(np.int8)
+    codes = np.where(_letter_table(), 1 + np.arange(0x110000) % ALPHABET, 0).astype(np.int8)
     for code, (_, char) in enumerate(frequent[:ALPHABET]):
         codes[char] = code + 1
 

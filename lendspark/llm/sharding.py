@@ -57,7 +57,11 @@ def shard_by_bytes(docs: DataFrame, shards: int = 40, key: str = "doc_id", overh
 
     # The smallest of -ln(u) / size are a sample without replacement, weighted by size.
     u = (F.pmod(F.xxhash64(F.lit(seed + 1), F.col("_shard_key"), F.col("_shard_row")), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    sample = sized.select("_shard_key", (-F.log(u) / F.col("size")).alias("_shard_draw")).orderBy("_shard_draw").limit(shards * RANGES)
+    # About as many draws lie below a limit as it is times all bytes, so few more than wanted are sorted.
+    total = sized.agg(F.sum("size")).first()[0] or 1
+    draws = sized.select("_shard_key", (-F.log(u) / F.col("size")).alias("_shard_draw"))
+    few = draws.filter(F.col("_shard_draw") <= (2 * shards * RANGES + 50) / total)
+    sample = few.orderBy("_shard_draw").limit(shards * RANGES)
     splitters = sorted({row["_shard_key"] for row in sample.select("_shard_key").collect()})
 
     ranged = sized.withColumn("_shard_range", _range_of(F.col("_shard_key"), splitters))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendspark.llm.batches import add_text_columns
+from lendspark.llm.samples import among_smallest
 from lendspark.llm.words import Words, hash_words, mix
 
 # Words are tagged in blocks, each read with some words of context before and after it. The
@@ -230,7 +231,8 @@ def learn_tagger(
     Rows with a null label are left out. Without toxic documents every word is clean.
     """
     known = labels.filter(F.col("toxic").isNotNull()).select(key, F.col("toxic").cast("int").alias("_toxic"))
-    chosen = known.orderBy(F.xxhash64(F.col(key).cast("string")), key).limit(max_docs)
+    place = F.xxhash64(F.col(key).cast("string"))
+    chosen = known.filter(among_smallest(place, max_docs, F.lit(known.count()))).orderBy(place, key).limit(max_docs)
     sample = add_text_columns(docs.select(key, text).join(chosen, key), text, "features binary", _packed_features, keep=[key, "_toxic"])
 
     def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

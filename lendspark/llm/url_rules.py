@@ -50,17 +50,17 @@ def url_tokens(url: Column) -> Column:
 
 
 def mine_rules(
-    labelled: DataFrame, min_support: float = 0.01, min_confidence: float = 0.8, max_tokens: int = 12, url: str = "url", label: str = "label"
+    labelled: DataFrame, min_support: float = 0.01, min_confidence: float = 0.8, url: str = "url", label: str = "label"
 ) -> DataFrame:
     """Association rules from token combinations to a label.
 
     Columns: ``tokens``, ``verdict``, ``confidence``, ``support``. FP-growth runs over
     the distinct token sets, so a URL that is repeated a million times weighs as
-    much as any other, and over the first ``max_tokens`` tokens of each.
+    much as any other. Tokens below ``min_support`` can't stand in a rule and drop out first.
     """
     sets = (
         labelled.filter(F.col(label).isNotNull())
-        .select(F.array_sort(F.slice(url_tokens(F.col(url)), 1, max_tokens)).alias("tokens"), F.col(label).alias("label"))
+        .select(F.array_sort(url_tokens(F.col(url))).alias("tokens"), F.col(label).alias("label"))
         .distinct()
         .select(F.array_append("tokens", F.concat(F.lit(_LABEL), "label")).alias("items"))
     )
@@ -106,7 +106,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], otherwise: str = "allow"
 
     checkpoint_root(pages.sparkSession)
     mined = mine_rules(pages.select(F.col(url).alias("url"), listed.alias("label")), **mining).checkpoint()
-    # At most max_tokens / min_support tokens are frequent enough to stand in a rule.
+    # Tokens in rules have at least the least support, so there are at most the mean number of tokens over it.
     known = [r["token"] for r in mined.select(F.explode("tokens").alias("token")).distinct().collect()]
     known = F.array(*[F.lit(t) for t in sorted(known)]).cast("array<string>")
     tokens = F.when(F.col("rule").isNull(), F.array_sort(F.array_intersect(url_tokens(F.col(url)), known)))

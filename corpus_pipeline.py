@@ -18,8 +18,12 @@ from lendspark.llm.mixing import mix_sources, repeat_copies
 from lendspark.llm.sharding import shard_by_bytes
 from lendspark.llm.toxicity import learn_tagger, score_toxicity
 from lendspark.session import work_path
+from lendspark.sources.files import write_table
 from lendspark.sources.tables import table_path
 
+# Numbers made from texts begin here, above all keys of documents.
+FIRST_TEXT_NUMBER = 1 << 62
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the tagger, trained on the folder's ``labels``, does not find toxic."""
@@ -29,11 +33,22 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies, by five-word shingles; of repeated keys one row, and all rows without a key."""
-    kept = dedup_texts(docs).filter("kept and doc_id is not null").select("doc_id").distinct().withColumn("_kept", F.lit(True))
-    rows = docs.withColumn("_row", F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id()))
-    stay = rows.join(kept, "doc_id", "left").filter("_kept or doc_id is null")
-    return stay.dropDuplicates(["doc_id", "_row"]).select(*docs.columns)
+    """One document of each group of near copies, by five-word shingles: the one with the smallest key.
+
+    Rows without a key, or with one that other rows have too, are told apart by
+    their texts, so that different texts under one key are all looked at. Of
+    rows equal in key and text one stays.
+    """
+    # Lists of keys are written, so that their size is known: a short one is broadcast and the texts stay where they are.
+    counts = docs.groupBy(F.col("doc_id").alias("_shared")).count()
+    shared = write_table(counts.filter("count > 1 and _shared is not null").select("_shared"), work_path(spark, "shared_keys"))
+    by_text = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2) + F.lit(FIRST_TEXT_NUMBER)
+    rows = docs.join(shared, F.col("doc_id") == F.col("_shared"), "left")
+    rows = rows.withColumn("_row", F.when(F.col("doc_id").isNull() | F.col("_shared").isNotNull(), by_text).otherwise(F.col("doc_id")))
+    copies = dedup_texts(rows, key="_row").filter("not kept").select("_row").distinct()
+    stay = rows.join(write_table(copies, work_path(spark, "copies")), "_row", "left_anti")
+    repeated = F.col("_row") >= FIRST_TEXT_NUMBER
+    return stay.filter(~repeated).unionAll(stay.filter(repeated).dropDuplicates(["_row"])).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

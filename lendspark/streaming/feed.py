@@ -17,6 +17,7 @@ commits, and stops; running it again resumes from the checkpoint.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Iterator
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -30,6 +31,8 @@ from lendspark.rules import AS_OF, SERVICEABLE_STATUSES, SERVICING_RULES
 from lendspark.schemas import PAYMENTS
 
 VALID_STATUSES = ("Successful", "Failed", "Pending", "Unallocated")
+# Rows of one month that a file of a store takes.
+ROWS_PER_FILE = 500_000
 
 
 def payment_feed(
@@ -75,33 +78,49 @@ def invalid_reason() -> F.Column:
     )
 
 
+def _with_month(feed: DataFrame) -> DataFrame:
+    return feed.withColumn("recorded_month", F.date_trunc("month", "recorded_at").cast("date"))
+
+
+def _rows_per_month(batch: DataFrame) -> dict[dt.date | None, int]:
+    """Rows of a micro-batch per ``recorded_month``."""
+    return dict(batch.groupBy("recorded_month").count().collect())
+
+
+def _store_new(batch: DataFrame, batch_id: int, folder: str, key: str, months: dict[dt.date | None, int]) -> None:
+    """Add the rows of a micro-batch whose ``key`` isn't in the ``folder`` yet, once each.
+
+    The folder has one partition per micro-batch and, in it, per month of ``recorded_at``. Copies of a
+    row share that month, so a batch is compared only with the months it holds
+    itself, in earlier batches. A month is written in as many files as its rows need.
+    """
+    rows = batch.dropDuplicates([key])
+    if batch_id > 0:
+        earlier = batch.sparkSession.read.schema(batch.schema).parquet(folder.rstrip("/"))
+        same_month = F.col("recorded_month").isin([d for d in months if d]) | F.col("recorded_month").isNull()
+        earlier = earlier.where(same_month & (F.col("batch_id") < batch_id)).select(key)
+        rows = rows.join(earlier, key, "left_anti")
+    files = max(1, math.ceil(max(months.values(), default=0) / ROWS_PER_FILE))
+    part = F.pmod(F.xxhash64(key), F.lit(files))
+    rows.repartition("recorded_month", part).write.mode("overwrite").partitionBy("recorded_month").parquet(_batch_folder(folder, batch_id))
+
+
 def ingest_payment_feed(feed: DataFrame, store: str, quarantine: str, checkpoint: str):
     """Store each distinct valid payment once, keyed by ``payment_id``; quarantine invalid rows with a reason.
 
-    Returns the finished streaming query. The store is a Parquet folder with
-    one partition per micro-batch and, in it, per month of ``recorded_at``. Copies of a
-    row share that month, so a batch is compared only with the months it holds
-    itself, in earlier batches: no state grows, and a payment that lands weeks
+    Returns the finished streaming query. The store is a Parquet folder that is
+    compared month by month with what arrives: no state grows, and a payment that lands weeks
     late is stored like any other.
     """
-    labelled = feed.withColumn("_reason", invalid_reason())
+    labelled = _with_month(feed.withColumn("_reason", invalid_reason()))
     fields = PAYMENTS.fieldNames()
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("recorded_month", F.date_trunc("month", "recorded_at").cast("date")).withColumn("_copy", F.xxhash64(*fields))
-        batch.persist()
-        months = [row[0] for row in batch.select("recorded_month").distinct().collect()]
+        months = _rows_per_month(batch)
         valid = batch.where(F.col("_reason").isNull()).drop("_reason")
         invalid = batch.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
-        for rows, folder, key in ((valid, store, "payment_id"), (invalid, quarantine, "_copy")):
-            rows = rows.dropDuplicates([key])
-            if batch_id > 0:
-                earlier = batch.sparkSession.read.schema(rows.schema).parquet(folder.rstrip("/"))
-                same_month = F.col("recorded_month").isin([d for d in months if d]) | F.col("recorded_month").isNull()
-                earlier = earlier.where(same_month & (F.col("batch_id") < batch_id)).select(key)
-                rows = rows.join(earlier, key, "left_anti")
-            rows.repartition("recorded_month").write.mode("overwrite").partitionBy("recorded_month").parquet(_batch_folder(folder, batch_id))
-        batch.unpersist()
+        _store_new(valid, batch_id, store, "payment_id", months)
+        _store_new(invalid.withColumn("_copy", F.xxhash64(*fields)), batch_id, quarantine, "_copy", months)
 
     return _run(labelled.writeStream.foreachBatch(write), checkpoint)
 

@@ -110,3 +110,12 @@ def test_watchlist_of_loans_without_recent_payments(spark, tmp_path, two_runs):
     assert got == {10: (date(1, 5), 117), 20: (None, None)}
     later = feed.payment_gap_watchlist(spark, spark.createDataFrame(book, LOANS), latest, as_of + DAY)
     assert {r.loan_id for r in later.where(F.col("loan_id") < 22).collect()} == {10, 11, 20, 21}
+
+
+def test_a_month_of_the_store_is_written_in_as_many_files_as_it_needs(spark, tmp_path, two_runs, monkeypatch):
+    monkeypatch.setattr(feed, "ROWS_PER_FILE", 1)
+    store, aside, checkpoint = (str(tmp_path / name) for name in ("store", "quarantine", "checkpoint"))
+    two_runs(lambda source: feed.ingest_payment_feed(source, store, aside, checkpoint))
+    stored = feed.read_payment_store(spark, store)
+    assert sorted(r.payment_id for r in stored.collect()) == [1, 2, 3, 4, 5, 8, 9]
+    assert len(spark.read.parquet(store).where("batch_id = 0 and recorded_month = date'2024-01-01'").select(F.input_file_name()).distinct().collect()) > 1

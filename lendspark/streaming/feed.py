@@ -142,34 +142,38 @@ def _late_arrival(days: int) -> F.Column:
 def daily_collections_stream(feed: DataFrame, output: str, checkpoint: str, late_days: int = 7):
     """Running totals per payment date and method, excluding (but counting) rows that arrive too late.
 
-    The aggregate state is one row per (date, method) — it grows with the
-    calendar, not with the feed — and each trigger rewrites the small result.
+    Payments are stored once each, by month of arrival, so copies are found without
+    keeping every payment in memory. Each micro-batch adds the totals of its new payments.
     """
-    rows = without_resent(feed).withColumn("_late", _late_arrival(late_days))
+    facts = ["payment_date", "payment_method", "payment_status", "payment_amount", "recorded_month"]
+    copy = F.struct("payment_id", "recorded_at").alias("_copy")
+    rows = _with_month(feed).select(*facts, copy, _late_arrival(late_days).alias("_late"))
     on_time = ~F.col("_late")
     status = F.col("payment_status")
-    totals = rows.groupBy("payment_date", "payment_method").agg(
-        F.sum(F.when(on_time & (status == "Successful"), F.col("payment_amount"))).alias("collected"),
-        F.sum(F.when(on_time & (status == "Unallocated"), F.col("payment_amount"))).alias("unallocated"),
-        F.count(F.when(on_time & (status == "Failed"), F.lit(1))).alias("failed"),
-        F.count(F.when(F.col("_late"), F.lit(1))).alias("late_excluded"),
-    )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+        payments = f"{output}/payments"
+        _store_new(batch, batch_id, payments, "_copy", _rows_per_month(batch))
+        stored = batch.sparkSession.read.schema(batch.schema).parquet(_batch_folder(payments, batch_id))
+        totals = stored.groupBy("payment_date", "payment_method").agg(
+            F.sum(F.when(on_time & (status == "Successful"), F.col("payment_amount"))).alias("collected"),
+            F.sum(F.when(on_time & (status == "Unallocated"), F.col("payment_amount"))).alias("unallocated"),
+            F.count(F.when(on_time & (status == "Failed"), F.lit(1))).alias("failed"),
+            F.count(F.when(F.col("_late"), F.lit(1))).alias("late_excluded"),
+        )
+        totals.write.mode("overwrite").parquet(_batch_folder(f"{output}/totals", batch_id))
 
-    return _run(totals.writeStream.outputMode("complete").foreachBatch(write), checkpoint)
+    return _run(rows.writeStream.foreachBatch(write), checkpoint)
 
 
 def read_daily_collections(spark: SparkSession, output: str) -> DataFrame:
+    """Totals per payment date and method over all micro-batches."""
     zero = F.lit(0).cast("decimal(25,2)")
-    return spark.read.parquet(output).select(
-        "payment_date",
-        "payment_method",
-        F.coalesce(F.col("collected"), zero).cast("decimal(25,2)").alias("collected"),
-        F.coalesce(F.col("unallocated"), zero).cast("decimal(25,2)").alias("unallocated"),
-        F.col("failed").cast("bigint").alias("failed"),
-        F.col("late_excluded").cast("bigint").alias("late_excluded"),
+    return spark.read.parquet(f"{output}/totals").groupBy("payment_date", "payment_method").agg(
+        F.coalesce(F.sum("collected"), zero).cast("decimal(25,2)").alias("collected"),
+        F.coalesce(F.sum("unallocated"), zero).cast("decimal(25,2)").alias("unallocated"),
+        F.sum("failed").alias("failed"),
+        F.sum("late_excluded").alias("late_excluded"),
     )
 
 

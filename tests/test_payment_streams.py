@@ -84,6 +84,8 @@ def test_daily_totals_count_resent_rows_once_and_late_rows_apart(spark, tmp_path
             total[2] += 1
     got = feed.read_daily_collections(spark, totals).collect()
     assert {(r.payment_date, r.payment_method): [r.collected, r.unallocated, r.failed, r.late_excluded] for r in got} == wanted
+    # Copies are looked up in the stored payments, not in a state that holds every payment.
+    assert not (tmp_path / "checkpoint" / "state").exists()
     # Exactly seven days after its date a row still counts; the next day it doesn't.
     assert wanted[date(1, 5), "UPI"] == [100, 40, 1, 1]
 

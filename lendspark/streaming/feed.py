@@ -18,15 +18,12 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-from collections.abc import Iterator
-from decimal import ROUND_HALF_UP, Decimal
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lendspark.functions.keys import once_per_key
+from lendspark.operators.servicing import loan_balances
 from lendspark.rules import AS_OF, SERVICEABLE_STATUSES, SERVICING_RULES
 from lendspark.schemas import PAYMENTS
 
@@ -233,106 +230,28 @@ def payment_gap_watchlist(
 
 # ---------------------------------------------------------------- running loan balances
 
-_BALANCE_OUT = "loan_id long, outstanding_principal double, applied_payments long, interest_paid double"
-_BALANCE_STATE = (
-    "loan_amount double, rate double, payment_ids array<long>, sequences array<int>, dates array<date>, "
-    "amounts array<double>, statuses array<string>"
-)
-
-
-def _cents(x: float) -> float:
-    """Round half away from zero on the shortest decimal form of ``x``, as Spark's ``round`` does."""
-    return float(Decimal(repr(x)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
-
-
-def _ledger_state(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Merge a loan's new payments into its state and re-run its ledger in ledger order."""
-    loan_id = key[0]
-    if state.exists:
-        amount, rate, ids, seqs, dates, paid, statuses = state.get
-        seen = pd.DataFrame(
-            {"payment_id": ids, "payment_sequence_number": seqs, "payment_date": dates,
-             "payment_amount": paid, "payment_status": statuses}
-        )
-    else:
-        amount, rate, seen = None, None, None
-    frames = [seen] if seen is not None else []
-    for batch in batches:
-        if amount is None:
-            amount = float(batch["loan_amount"].iloc[0])
-            rate = float(batch["base_interest_rate"].iloc[0])
-        frames.append(batch[["payment_id", "payment_sequence_number", "payment_date", "payment_amount", "payment_status"]])
-    payments = pd.concat(frames, ignore_index=True).drop_duplicates("payment_id")
-    payments["payment_amount"] = payments["payment_amount"].astype(float)
-    payments["_seq_missing"] = payments["payment_sequence_number"].isna()
-    ordered = payments.sort_values(["_seq_missing", "payment_sequence_number", "payment_date", "payment_id"])
-    balance, applied, interest_paid = amount, 0, 0.0
-    r = rate / 1200.0
-    last = None
-    for paid, status in zip(ordered["payment_amount"], ordered["payment_status"]):
-        if status == "Successful":
-            interest = balance * r
-            principal = min(paid - interest, balance)
-            applied += 1
-        else:
-            interest, principal = 0.0, 0.0
-        balance = balance - principal
-        interest_paid += _cents(interest)
-        last = balance
-        if balance <= SERVICING_RULES.paid_off_balance:
-            break
-    state.update(
-        (
-            amount,
-            rate,
-            [int(x) for x in payments["payment_id"]],
-            [None if pd.isna(x) else int(x) for x in payments["payment_sequence_number"]],
-            list(payments["payment_date"]),
-            [float(x) for x in payments["payment_amount"]],
-            list(payments["payment_status"]),
-        )
-    )
-    outstanding = _cents(last) if last is not None else amount
-    yield pd.DataFrame(
-        {"loan_id": [loan_id], "outstanding_principal": [outstanding], "applied_payments": [applied],
-         "interest_paid": [interest_paid]}
-    )
-
-
 def loan_balance_stream(feed: DataFrame, loans: DataFrame, output: str, checkpoint: str):
     """Keep each loan's outstanding principal equal to its ledger over the payments seen so far.
 
-    Payments of serviceable loans are grouped per loan into state (bounded by
-    the loan's term and retries); on every new payment the loan's ledger is
-    re-run in ledger order, so the result does not depend on arrival order.
-    Changed loans are appended per micro-batch; the latest version per loan is
+    Successful payments, the only ones that change a balance, are stored as they
+    arrive. The ledger of each loan with new ones is then worked out again over all
+    that are stored, so the result does not depend on arrival order.
+    Changed loans are written per micro-batch; the latest version per loan is
     the current balance.
     """
-    book = once_per_key(
-        loans.select("loan_id", "loan_amount", "base_interest_rate", "current_loan_status"), "loan_id"
-    ).where((F.col("loan_amount") > 0) & F.col("current_loan_status").isin(*SERVICEABLE_STATUSES))
-    payments = feed.join(
-        book.select(
-            "loan_id",
-            F.col("loan_amount").cast("double").alias("loan_amount"),
-            F.col("base_interest_rate").cast("double").alias("base_interest_rate"),
-        ),
-        "loan_id",
-        "inner",
-    ).select(
-        "loan_id", "loan_amount", "base_interest_rate", "payment_id", "payment_sequence_number", "payment_date",
-        F.col("payment_amount").cast("double").alias("payment_amount"), "payment_status",
-    )
-    balances = payments.groupBy("loan_id").applyInPandasWithState(
-        _ledger_state, _BALANCE_OUT, _BALANCE_STATE, "update", GroupStateTimeout.NoTimeout
-    )
+    spark = loans.sparkSession
+    facts = ["payment_id", "loan_id", "payment_sequence_number", "payment_date", "payment_amount", "payment_status"]
+    successful = feed.where(F.col("payment_status") == "Successful").select(*facts)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(_batch_folder(output, batch_id))
+        payments = f"{output}/payments"
+        batch.write.mode("overwrite").parquet(_batch_folder(payments, batch_id))
+        seen = spark.read.schema(batch.schema).parquet(payments).where(F.col("batch_id") <= batch_id)
+        changed = seen.where(F.col("batch_id") == batch_id).select("loan_id").distinct()
+        balances = loan_balances(loans.join(changed, "loan_id", "left_semi"), seen)
+        balances.write.mode("overwrite").parquet(_batch_folder(f"{output}/balances", batch_id))
 
-    return _run(balances.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    return _run(successful.writeStream.foreachBatch(write), checkpoint)
 
 
 def read_loan_balances(spark: SparkSession, loans: DataFrame, output: str) -> DataFrame:
@@ -340,7 +259,7 @@ def read_loan_balances(spark: SparkSession, loans: DataFrame, output: str) -> Da
     book = once_per_key(
         loans.select("loan_id", "loan_amount", "current_loan_status"), "loan_id"
     ).where((F.col("loan_amount") > 0) & F.col("current_loan_status").isin(*SERVICEABLE_STATUSES))
-    versions = spark.read.parquet(output)
+    versions = spark.read.parquet(f"{output}/balances")
     latest = versions.groupBy("loan_id").agg(
         F.max_by(F.struct("outstanding_principal", "applied_payments", "interest_paid"), F.col("batch_id")).alias("v")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lendspark.functions.bands import first_match, lookup
 from lendspark.functions.draws import keyed_uniform
-from lendspark.functions.keys import once_per_key
+from lendspark.functions.keys import once_per_key, tasks_for
 from lendspark.operators.servicing import amortization_ledger, distinct_payments, installment_schedule, loan_balances
 from lendspark.operators.underwriting import default_probability, emi_recalculation, monthly_rate, risk_category
 from lendspark.rules import (
@@ -32,9 +32,10 @@ def aged_loans(
 
     What a loan has paid by a month end covers its instalments oldest first; the
     oldest one left open sets the days past due. Month ends and monthly payments
-    of a loan meet in one window over ``loan_id``, so the feed is shuffled once
-    after it is summed by month.
+    of a loan meet in one window over ``loan_id``. Both are dealt by loan over enough tasks for each
+    to hold its rows in memory.
     """
+    tasks = tasks_for(payments)
     terms = emi_recalculation(loans).where(F.col("loan_term_months").isNotNull() & (F.col("recorded_emi") > 0))
     dated = once_per_key(loans.select("loan_id", "disbursement_date", "current_loan_status"), "loan_id").where(
         F.col("disbursement_date").isNotNull() & F.col("current_loan_status").isin(*SERVICEABLE_STATUSES)
@@ -46,9 +47,10 @@ def aged_loans(
         F.explode(F.transform(months, F.last_day)).alias("month_end"),
         F.struct("loan_term_months", "recorded_emi", "disbursement_date", "current_loan_status").alias("loan"),
     )
-    feed = distinct_payments(payments, ["payment_id", "loan_id", "payment_date", "payment_amount", "payment_status"])
+    # Receipts without a loan share one loan_id; their status keeps them out before rows are dealt.
+    feed = payments.where(F.col("payment_status").isin("Successful", "Reversed")).repartition(tasks, "loan_id")
     paid = (
-        feed.where(F.col("payment_status").isin("Successful", "Reversed"))
+        distinct_payments(feed, ["payment_id", "loan_id", "payment_date", "payment_amount", "payment_status"])
         .groupBy("loan_id", F.last_day("payment_date").alias("month_end"))
         .agg(
             F.sum("payment_amount").alias("amount"),
@@ -56,7 +58,7 @@ def aged_loans(
         )
     )
     loan = Window.partitionBy("loan_id")
-    so_far = month_ends.unionByName(paid, allowMissingColumns=True).select(
+    so_far = month_ends.unionByName(paid, allowMissingColumns=True).repartition(tasks, "loan_id").select(
         "loan_id",
         "month_end",
         "loan",

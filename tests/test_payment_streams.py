@@ -117,21 +117,24 @@ def test_watchlist_of_loans_without_recent_payments(spark, tmp_path, two_runs):
 
 def test_a_month_of_the_store_is_written_in_as_many_files_as_it_needs(spark, tmp_path, two_runs, monkeypatch):
     monkeypatch.setattr(feed, "ROWS_PER_FILE", 1)
+    # Spark would join files as small as these.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     store, aside, checkpoint = (str(tmp_path / name) for name in ("store", "quarantine", "checkpoint"))
     two_runs(lambda source: feed.ingest_payment_feed(source, store, aside, checkpoint))
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     stored = feed.read_payment_store(spark, store)
     assert sorted(r.payment_id for r in stored.collect()) == [1, 2, 3, 4, 5, 8, 9]
     assert len(spark.read.parquet(store).where("batch_id = 0 and recorded_month = date'2024-01-01'").select(F.input_file_name()).distinct().collect()) > 1
 
 
 def test_only_loans_with_new_payments_get_a_new_balance(spark, tmp_path, two_runs):
-    # Made-up loans. Loans 10 and 12 are paid in the second half of the feed, loan 11 only by a row sent again.
-    book = [(k, None, 1, None, Decimal("9"), None, 1, None, 12, "Approved", Decimal("800.00"), None, date(1, 1), "Active") for k in (10, 11, 12, 13)]
+    # Made-up loans. Loan 14 is never paid; loan 11 is in the second half of the feed only by a row sent again.
+    book = [(k, None, 1, None, Decimal("9"), None, 1, None, 12, "Approved", Decimal("800.00"), None, date(1, 1), "Active") for k in (10, 11, 12, 13, 14)]
     loans = spark.createDataFrame(book, LOANS)
     out, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
     two_runs(lambda source: feed.loan_balance_stream(source, loans, out, checkpoint))
     written = spark.read.parquet(f"{out}/balances")
-    assert sorted((r.batch_id, r.loan_id) for r in written.collect()) == [(0, 10), (0, 11), (1, 10), (1, 11), (1, 12)]
+    assert sorted((r.batch_id, r.loan_id) for r in written.collect()) == [(0, 10), (0, 11), (1, 10), (1, 11), (1, 12), (1, 13)]
     ledger = servicing.loan_balances(loans, spark.createDataFrame(FIRST + SECOND, PAYMENTS))
     balances = feed.read_loan_balances(spark, loans, out)
-    assert balances.count() == 4 and balances.exceptAll(ledger).count() == 0
+    assert balances.count() == 5 and balances.exceptAll(ledger).count() == 0

@@ -18,12 +18,9 @@ from lendspark.sources.files import write_table
 # Minima per signature and low bits kept of each; 64 of the kept pairs of bits fill two 64-bit numbers.
 MINIMA = 512
 BITS = 2
-# Bands of whole minima: documents that agree on all minima of a band are candidates.
-BANDS, ROWS = 32, 4
-# Orders in which documents meet their neighbours, and the neighbours looked at before and after each.
-ORDERS, NEIGHBOURS = 24, 8
-# Numbers of the packed signature that go along with each order.
-CARRIED = 4
+# Bands of whole minima: documents that agree on all minima of a band are candidates. Two with a
+# similarity of 80 % share no band once in 130,000 pairs.
+BANDS, ROWS = 64, 8
 _SHINGLES_AT_ONCE = 1024
 
 
@@ -62,55 +59,25 @@ def estimated_similarity(a: Column, b: Column, number: int = MINIMA) -> Column:
     return (1 - differ / F.lit(float(number)) - chance) / (1 - chance)
 
 
-def estimate_slack(similarity: float, number: int = MINIMA, deviations: float = 3.5) -> float:
-    """How far an estimate may fall below the true similarity; at 3.5 standard deviations, once in 4,000 pairs."""
+def estimate_slack(similarity: float, number: int = MINIMA, deviations: float = 5) -> float:
+    """How far an estimate may fall below the true similarity; at 5 standard deviations, once in 3 million pairs."""
     equal = similarity + (1 - similarity) * 2.0**-BITS
     return deviations * (equal * (1 - equal) / number) ** 0.5 / (1 - 2.0**-BITS)
 
 
-def _neighbours(stands: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a``, ``b`` of different ``group`` that stand near each other in some order and whose signatures don't rule out a link.
+def _pairs_across(entries: DataFrame, components: DataFrame) -> DataFrame:
+    """All pairs ``a``, ``b`` of nodes that share a ``bucket`` and are in different components.
 
-    An order sorts all documents by 32 minima of their signatures, beginning at another one
-    each time. So each stands next to those that it shares the longest beginning with.
-    That takes as many comparisons as there are documents, however many of them
-    share a passage or a band.
+    Of such two, one at least isn't in the component that has most members in the bucket. So only
+    the others meet all members, and a large family of copies doesn't meet itself.
     """
-    minima_carried = CARRIED * 64 // BITS
-    least = percent / 100 - estimate_slack(percent / 100, minima_carried)
-    ones, chance = np.uint64(0x5555555555555555), 2.0**-BITS
-
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = None
-        for batch in batches:
-            rows = [batch.column(c).to_numpy() for c in ("place", "node", "n_shingles", "group")]
-            marks = np.stack([batch.column(c).to_numpy().view(np.uint64) for c in carried], axis=1)
-            if before is not None:
-                rows, marks = [np.concatenate(x) for x in zip(before[0], rows)], np.concatenate([before[1], marks])
-            fresh = len(rows[0]) - batch.num_rows
-            (place, node, n, group), pairs = rows, []
-            for k in range(1, min(NEIGHBOURS, len(node) - 1) + 1):
-                # Rows of the last batch have met each other already.
-                at = np.arange(max(k, fresh), len(node))
-                unequal = marks[at] ^ marks[at - k]
-                differ = np.bitwise_count((unequal | (unequal >> np.uint64(1))) & ones).sum(axis=1)
-                alike = (1 - differ / minima_carried - chance) / (1 - chance) >= least
-                sizes = 100 * np.minimum(n[at], n[at - k]) >= percent * np.maximum(n[at], n[at - k])
-                at = at[alike & sizes & (place[at] == place[at - k]) & (group[at] != group[at - k])]
-                pairs.append(np.sort(np.stack([node[at], node[at - k]]), axis=0))
-            before = [x[-NEIGHBOURS:] for x in rows], marks[-NEIGHBOURS:]
-            if pairs:
-                a, b = np.unique(np.concatenate(pairs, axis=1), axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
-
-    numbers = MINIMA * BITS // 64
-    # The second time round, an order begins in the middle of a number.
-    halves = [F.col("signature")[k % numbers] for k in range(ORDERS)]
-    keys = [x if k < numbers else F.shiftleft(x, 32).bitwiseOR(F.shiftrightunsigned(x, 32)) for k, x in enumerate(halves)]
-    carried = [f"marks_{k}" for k in range(CARRIED)]
-    marks = [F.col("signature")[k].alias(name) for k, name in enumerate(carried)]
-    each = stands.select("node", "n_shingles", "group", *marks, F.posexplode(F.array(*keys)).alias("place", "key"))
-    return each.repartitionByRange("place", "key").sortWithinPartitions("place", "key").mapInArrow(compare, "a bigint, b bigint").distinct()
+    members = entries.join(components, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("group"))
+    groups = members.groupBy("bucket", "group").agg(F.count(F.lit(1)).alias("n"))
+    largest = groups.groupBy("bucket").agg(F.max_by("group", F.struct("n", "group")).alias("largest"), F.count(F.lit(1)).alias("groups"))
+    mixed = members.join(largest.filter("groups > 1").drop("groups"), "bucket").checkpoint()
+    others = mixed.filter("group != largest").select("bucket", F.col("node").alias("x"), F.col("group").alias("x_group"))
+    met = others.join(mixed, "bucket").filter("x_group != group and (group = largest or x < node)")
+    return met.select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct()
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -147,13 +114,8 @@ def dedup_texts(docs: DataFrame, shingle_words: int = 5, percent: int = 80, seed
        bucket's most central one, that is the one with the fullest buckets. The
        original of a family of edited copies is such a member, so one
        comparison per copy joins nearly all of them.
-    3. Copies that the centers don't join are found as neighbours when all documents
-       are sorted by their minima, in several orders. Only neighbours in
-       different components are looked at.
-
-    Two documents at the threshold itself stand next to each other in one of the orders
-    with a chance that falls slowly as more documents resemble them without being
-    copies; the module's constants set it.
+    3. Members of a bucket that are in different components after that are all
+       compared with each other, however many they are.
 
     A null text, like one without words, has an empty set and links with nothing.
     Texts with fewer words than a shingle are one shingle. A repeated row is a
@@ -211,8 +173,7 @@ def dedup_texts(docs: DataFrame, shingle_words: int = 5, percent: int = 80, seed
         return _confirmed(pairs, sets.checkpoint(), percent)
 
     joined = connected_components(confirmed(near)).checkpoint()
-    grouped = stands.join(joined, "node", "left").withColumn("group", F.coalesce("component", "node"))
-    late = confirmed(possible(_neighbours(grouped, percent).join(near, ["a", "b"], "left_anti")))
+    late = confirmed(possible(_pairs_across(entries, joined).join(near, ["a", "b"], "left_anti")))
     joined = connected_components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).unionAll(late))
 
     found = classes.join(joined.withColumnRenamed("node", "first"), "first", "left").select(*same_set, F.coalesce("component", "first").alias("component_id"))

@@ -78,6 +78,24 @@ def test_near_copies_meet_among_texts_of_common_words(spark):
     assert {r["doc_id"]: r["component_id"] for r in got} == {k: k - 4000 if k >= 4000 else k for k in range(4100)}
 
 
+def test_every_near_copy_is_found_in_a_large_family_of_similar_texts(spark):
+    # All texts take 210 of the same 255 words, so any two are similar, but too little for a link. Each of the last ones is a copy with 20 words replaced.
+    r, originals, copies = np.random.default_rng(3), 500, 200
+    has = np.zeros((originals + copies, 255), int)
+    for k in range(originals):
+        has[k, r.permutation(255)[:210]] = 1
+    for k in range(originals, originals + copies):
+        has[k] = has[k - originals]
+        out, new = (r.permutation(np.flatnonzero(has[k] == n))[:20] for n in (1, 0))
+        has[k, out], has[k, new] = 0, 1
+    both = has @ has.T
+    near = smallest_reachable(range(len(has)), lambda a, b: 100 * both[a, b] >= 80 * (420 - both[a, b]))
+    assert len(set(near.values())) == originals
+    texts = [" ".join(f"w{n}" for n in np.flatnonzero(row)) for row in has]
+    got = dedup_texts(spark.createDataFrame([(k, t, None, None) for k, t in enumerate(texts)], DOCS), shingle_words=1).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == near
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     assert dedup_texts(docs).count() == mix_sources(docs).count() == shard_by_bytes(docs).count() == scan_licenses(docs).count() == 0

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendspark.llm.batches import add_text_columns
@@ -21,6 +21,10 @@ BITS = 2
 # Bands of whole minima: documents that agree on all minima of a band are candidates. Two with a
 # similarity of 80 % share no band once in 130,000 pairs.
 BANDS, ROWS = 64, 8
+# Texts that would meet more members of their buckets than this meet each other by rare shingles instead.
+MOST_MET = 200
+# Size classes per factor e: sets of one class differ by 5 % in size.
+SIZE_CLASSES = 20
 _SHINGLES_AT_ONCE = 1024
 
 
@@ -65,19 +69,56 @@ def estimate_slack(similarity: float, number: int = MINIMA, deviations: float =
     return deviations * (equal * (1 - equal) / number) ** 0.5 / (1 - 2.0**-BITS)
 
 
-def _pairs_across(entries: DataFrame, components: DataFrame) -> DataFrame:
-    """All pairs ``a``, ``b`` of nodes that share a ``bucket`` and are in different components.
+def _mixed_buckets(entries: DataFrame, components: DataFrame) -> DataFrame:
+    """Rows of ``entries`` in buckets that hold several components, with their own ``group``, the bucket's ``largest`` one and its ``members``."""
+    members = entries.join(components, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
+    groups = members.groupBy("bucket", "group").agg(F.count(F.lit(1)).alias("n"))
+    largest = groups.groupBy("bucket").agg(
+        F.max_by("group", F.struct("n", "group")).alias("largest"), F.sum("n").alias("members"), F.count(F.lit(1)).alias("groups")
+    )
+    return members.join(largest.filter("groups > 1").drop("groups"), "bucket").checkpoint()
+
 
-    Of such two, one at least isn't in the component that has most members in the bucket. So only
-    the others meet all members, and a large family of copies doesn't meet itself.
+def _pairs_across(mixed: DataFrame, percent: int) -> DataFrame:
+    """All pairs ``a``, ``b`` of nodes that share a ``bucket``, are in different components and may be similar enough.
+
+    Each must be of the ``kind`` that the other ``seeks``. ``n`` is the size of a node's set, ``behind`` how
+    much of it the two can share at most. Of two in different components, one at least isn't in the component
+    that has most members in the bucket. So only the others meet all members, and a large family of copies
+    doesn't meet itself.
     """
-    members = entries.join(components, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("group"))
-    groups = members.groupBy("bucket", "group").agg(F.count(F.lit(1)).alias("n"))
-    largest = groups.groupBy("bucket").agg(F.max_by("group", F.struct("n", "group")).alias("largest"), F.count(F.lit(1)).alias("groups"))
-    mixed = members.join(largest.filter("groups > 1").drop("groups"), "bucket").checkpoint()
-    others = mixed.filter("group != largest").select("bucket", F.col("node").alias("x"), F.col("group").alias("x_group"))
-    met = others.join(mixed, "bucket").filter("x_group != group and (group = largest or x < node)")
-    return met.select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct()
+    seekers = mixed.filter("group != largest").select(
+        "bucket", F.col("seeks").alias("kind"), F.col("kind").alias("seeks"), *(F.col(c).alias(f"x_{c}") for c in ("node", "group", "n", "behind"))
+    )
+    enough = (100 + percent) * F.least("x_behind", "behind") >= percent * (F.col("x_n") + F.col("n"))
+    met = seekers.join(mixed, ["bucket", "kind", "seeks"]).filter(enough & F.expr("x_group != group and (group = largest or x_node < node)"))
+    return met.select(F.least("x_node", "node").alias("a"), F.greatest("x_node", "node").alias("b")).distinct()
+
+
+def _rare_shingle_buckets(sets: DataFrame, percent: int) -> DataFrame:
+    """Buckets in which any two of ``sets`` (``node``, ``shingles``) with a similarity of at least ``percent`` meet.
+
+    Sets of n and m shingles are that similar if they share at least percent * (n + m) / (100 + percent).
+    Put both in one order, rare shingles first: the first one they share has at least as many behind it, itself
+    included, in either set. So a set needs a bucket only for its rarest shingles. In a family of edited copies
+    these are the edits, which few copies share, and not the text that all have in common.
+
+    How many are needed depends on the other set's size, so there is a bucket for each pair of size classes.
+    """
+    rows = sets.select("node", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    shared = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets")).filter("sets > 1")
+    common_first = Window.partitionBy("node").orderBy(F.desc("sets"), "shingle")
+    ranked = rows.join(shared, "shingle").withColumn("behind", F.row_number().over(common_first)).filter(100 * F.col("behind") >= percent * F.col("n"))
+
+    def size_class(size: Column) -> Column:
+        return F.floor(F.log(size) * SIZE_CLASSES).cast("int")
+
+    n = F.col("n")
+    classes = F.sequence(size_class(n * percent / 100), size_class(n * 100 / percent))
+    entries = ranked.select("node", "shingle", "n", "behind", size_class(n).alias("kind"), F.explode(classes).alias("seeks"))
+    smallest = F.floor(F.exp(F.col("seeks") / SIZE_CLASSES))
+    bucket = F.xxhash64("shingle", F.least("kind", "seeks"), F.greatest("kind", "seeks"))
+    return entries.filter((100 + percent) * F.col("behind") >= percent * (n + smallest)).withColumn("bucket", bucket).drop("shingle")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -115,7 +156,8 @@ def dedup_texts(docs: DataFrame, shingle_words: int = 5, percent: int = 80, seed
        original of a family of edited copies is such a member, so one
        comparison per copy joins nearly all of them.
     3. Members of a bucket that are in different components after that are all
-       compared with each other, however many they are.
+       compared with each other. Two that both have very many to meet are left out
+       if they can't be similar enough, as they share none of their rarest shingles.
 
     A null text, like one without words, has an empty set and links with nothing.
     Texts with fewer words than a shingle are one shingle. A repeated row is a
@@ -166,14 +208,29 @@ def dedup_texts(docs: DataFrame, shingle_words: int = 5, percent: int = 80, seed
     def sets_of(texts: pa.Array) -> list[pa.Array]:
         return [pa.array([s.tobytes() for s in shingle_sets(hash_words(texts), shingle_words)], pa.binary())]
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
+    def shingles_of(texts: pa.Array) -> list[pa.Array]:
+        return [pa.array([s.view(np.int64) for s in shingle_sets(hash_words(texts), shingle_words)], pa.list_(pa.int64()))]
+
+    def texts_of(nodes: DataFrame) -> DataFrame:
         # Written, so that its size is known: a small list of members is broadcast and the texts stay where they are.
-        members = write_table(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), work_path(docs.sparkSession, "members"))
-        sets = add_text_columns(docs.join(members, "node", "left_semi"), "text", "set binary", sets_of, keep=["node"]).dropDuplicates(["node"])
+        return docs.join(write_table(nodes.distinct(), work_path(docs.sparkSession, "members")), "node", "left_semi")
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        texts = texts_of(pairs.select(F.explode(F.array("a", "b")).alias("node")))
+        sets = add_text_columns(texts, "text", "set binary", sets_of, keep=["node"]).dropDuplicates(["node"])
         return _confirmed(pairs, sets.checkpoint(), percent)
 
     joined = connected_components(confirmed(near)).checkpoint()
-    late = confirmed(possible(_pairs_across(entries, joined).join(near, ["a", "b"], "left_anti")))
+    mixed = _mixed_buckets(entries.select("bucket", "node"), joined)
+    meets = mixed.groupBy("node").agg((F.sum("members") > MOST_MET).alias("busy")).join(stands.select("node", F.col("n_shingles").alias("n")), "node").checkpoint()
+    # Kind 1 are the busy ones, who don't seek each other here.
+    seeks = F.explode(F.when(F.col("busy"), F.array(F.lit(0))).otherwise(F.array(F.lit(0), F.lit(1))))
+    by_band = _pairs_across(mixed.join(meets, "node").select("*", F.col("n").alias("behind"), F.col("busy").cast("int").alias("kind"), seeks.alias("seeks")), percent)
+    busy = texts_of(meets.filter("busy").select("node"))
+    sets = add_text_columns(busy, "text", "shingles array<bigint>", shingles_of, keep=["node"]).dropDuplicates(["node"]).checkpoint()
+    by_shingle = _pairs_across(_mixed_buckets(_rare_shingle_buckets(sets, percent), joined), percent)
+    across = by_band.unionAll(by_shingle).distinct()
+    late = confirmed(possible(across.join(near, ["a", "b"], "left_anti")))
     joined = connected_components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).unionAll(late))
 
     found = classes.join(joined.withColumnRenamed("node", "first"), "first", "left").select(*same_set, F.coalesce("component", "first").alias("component_id"))

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lendspark.llm import minhash_dedup
 from lendspark.operators.components import connected_components
 from lendspark.llm.decontamination import MASKS, find_leaks
 from lendspark.llm.embedding_dedup import dedup_embeddings
@@ -96,6 +97,25 @@ def test_every_near_copy_is_found_in_a_large_family_of_similar_texts(spark):
     assert {r["doc_id"]: r["component_id"] for r in got} == near
 
 
+def test_edited_copies_of_one_text_do_not_all_meet(spark, monkeypatch):
+    # Each text has 24 of the base's 200 words replaced, too many for a link to any other. Each of the last ones is a copy with 10 more replaced.
+    r, originals, copies, met = random.Random(4), 600, 50, []
+
+    def edited(text, number, name):
+        text = list(text)
+        for k in r.sample(range(len(text)), number):
+            text[k] = f"{name}.{k}"
+        return text
+
+    texts = [edited([f"w{k}" for k in range(200)], 24, f"x{n}") for n in range(originals)]
+    texts += [edited(text, 10, f"y{n}") for n, text in enumerate(texts[:copies])]
+    search = minhash_dedup._pairs_across
+    monkeypatch.setattr(minhash_dedup, "_pairs_across", lambda *args: met.append(search(*args)) or met[-1])
+    got = dedup_texts(spark.createDataFrame([(k, " ".join(t), None, None) for k, t in enumerate(texts)], DOCS), shingle_words=1).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == {k: k % originals for k in range(len(texts))}
+    assert sum(pairs.count() for pairs in met) < 10 * len(texts)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     assert dedup_texts(docs).count() == mix_sources(docs).count() == shard_by_bytes(docs).count() == scan_licenses(docs).count() == 0
